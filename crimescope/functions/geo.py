@@ -23,9 +23,8 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
     lat1, lon1, lat2, lon2 = map(_col, (lat1, lon1, lat2, lon2))
     dphi = F.radians(lat2 - lat1)
     dlam = F.radians(lon2 - lon1)
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
-        F.sin(dlam / 2), 2
-    )
+    s_phi, s_lam = F.sin(dphi / 2), F.sin(dlam / 2)
+    a = s_phi * s_phi + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * (s_lam * s_lam)
     return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 

@@ -5,34 +5,51 @@ distances go to the smaller division name.  Points must already carry usable
 coordinates (see ``functions.geo.usable_point``); stations with a NULL or NaN
 coordinate are never chosen.
 
-Two plans, both without a shuffle of point-station pairs:
-
-* Inline (the default for a small station table).  The stations are read once
-  on the driver, behind a checked row limit, sorted by name, and become
-  literals in one projection: one distance column per station, ``least`` of
-  them, and a ``CASE`` that picks the first station at that distance.  The
-  whole assignment is a single codegen'd expression in the scan's stage.
-* Station array (when a join strategy is requested, or there are more
-  stations than the inline limit).  The stations are gathered into one sorted
-  array row, paired with every point by the requested strategy
-  (``broadcast`` gives a broadcast nested loop join, ``shuffle_replicate_nl``
-  a cartesian product with a one-row side), and an ``aggregate`` over the
-  array keeps the running minimum per point.  The array's size is checked
+The stations become one array of structs sorted by name, holding each
+station's unit vector.  For every point:
+
+1. the squared chord to each station is computed with plain arithmetic (it
+   rises with great-circle distance, so it ranks the stations);
+2. stations within a relative 1e-9 of the least chord are candidates -- far
+   wider than any rounding difference between the chord and the haversine
+   formula;
+3. with a single candidate (nearly always) the exact haversine distance is
+   computed once, for it; with several, each candidate's haversine distance
+   is compared and equal distances go to the first, i.e. smallest, name.
+
+So the result is exactly that of ranking every station by haversine, while
+the per-point cost is a few multiplications per station and one haversine.
+
+Where the station array comes from is the plan choice:
+
+* Inline (no strategy requested, station table under ``MAX_INLINE_STATIONS``
+  rows): the stations are read once on the driver behind that row check and
+  become a literal array, which constant folding turns into literals inside
+  one projection of the scan's stage.
+* Joined (a strategy requested, or more stations): the array is built as one
+  row by Spark and paired with the points by the requested strategy --
+  ``broadcast`` plans a broadcast nested loop join, ``shuffle_replicate_nl`` a
+  cartesian product with a one-row side.  The array's length is checked
   before it is built.
 
-In both plans the work per point is one distance per station and nothing is
-grouped by point, so the plan scales with the number of points.
+Neither plan groups by point or shuffles point-station pairs.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from crimescope.functions.geo import haversine_km
-from crimescope.operators.joins import with_strategy
+from crimescope.operators.joins import normalize_strategy, with_strategy
 
-# Station tables up to this many rows are inlined into the projection.
+# Station tables up to this many rows are unrolled into per-station columns.
 MAX_INLINE_STATIONS = 64
 # Station tables up to this many rows may be gathered into one array row.
 MAX_ARRAY_STATIONS = 1_000_000
+# Relative margin on the least squared chord that makes a station a candidate.
+CHORD_MARGIN = 1e-9
+
+_STATION_FIELDS = ("division", "lat", "lon", "x", "y", "z")
 
 
 def usable_stations(stations: DataFrame) -> DataFrame:
@@ -41,70 +58,105 @@ def usable_stations(stations: DataFrame) -> DataFrame:
     return stations.where(lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon))
 
 
-def _station_rows(stations: DataFrame, limit: int):
-    """Usable stations as (division, lat, lon) tuples sorted by name, or None when over ``limit``."""
-    rows = (
-        usable_stations(stations)
-        .select("division", "lat", "lon")
-        .orderBy("division", "lat", "lon")
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        return None
-    return [(r["division"], float(r["lat"]), float(r["lon"])) for r in rows]
+def _unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+    phi, lam = F.radians(lat), F.radians(lon)
+    return F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
 
 
-def _inline_assign(points: DataFrame, stations: list[tuple], lat: str, lon: str) -> DataFrame:
-    if not stations:
-        return points.where(F.lit(False)).select(
-            "*",
-            F.lit(None).cast("string").alias("division"),
-            F.lit(None).cast("double").alias("distance_km"),
-        )
-    dists = [haversine_km(F.col(lat), F.col(lon), s_lat, s_lon) for _, s_lat, s_lon in stations]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    pick: Column | None = None
-    for (name, _, _), d in zip(stations, dists):
-        cond = d == best
-        pick = F.when(cond, F.lit(name)) if pick is None else pick.when(cond, F.lit(name))
-    return points.select("*", pick.alias("division"), best.alias("distance_km"))
+def _unit_vector_py(lat: float, lon: float) -> tuple[float, float, float]:
+    phi, lam = math.radians(lat), math.radians(lon)
+    return math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi)
 
 
-def station_array(stations: DataFrame) -> DataFrame:
-    """One row holding every usable station as a sorted ``array<struct>`` (``stations``)."""
-    s = usable_stations(stations).select(
-        F.struct(
-            F.col("division").alias("division"),
-            F.col("lat").alias("lat"),
-            F.col("lon").alias("lon"),
-        ).alias("s")
-    )
-    return s.agg(F.array_sort(F.collect_list("s")).alias("stations"))
+def _sq(c: Column) -> Column:
+    return c * c
 
 
-def _array_assign(points: DataFrame, stations: DataFrame, strategy: str | None, lat: str, lon: str) -> DataFrame:
-    arr = with_strategy(station_array(stations), strategy)
-    if strategy is None:
-        arr = F.broadcast(arr)
-    paired = points.crossJoin(arr)
-    p_lat, p_lon = F.col(lat), F.col(lon)
-    init = F.struct(
-        F.lit(None).cast("double").alias("d"), F.lit(None).cast("string").alias("division")
-    )
+def _chord(px: Column, py: Column, pz: Column, s: Column) -> Column:
+    return _sq(px - s["x"]) + _sq(py - s["y"]) + _sq(pz - s["z"])
+
+
+def _exact_among(stations: Column, lat: Column, lon: Column, px, py, pz, limit: Column) -> Column:
+    """(division, d) of the least haversine distance among chord candidates."""
+    candidates = F.filter(stations, lambda s: _chord(px, py, pz, s) <= limit)
+    init = F.struct(F.lit(None).cast("string").alias("division"), F.lit(None).cast("double").alias("d"))
 
     def step(acc, s):
-        d = haversine_km(p_lat, p_lon, s["lat"], s["lon"])
+        d = haversine_km(lat, lon, s["lat"], s["lon"])
         closer = acc["d"].isNull() | (d < acc["d"])
-        return F.when(closer, F.struct(d.alias("d"), s["division"].alias("division"))).otherwise(acc)
+        return F.when(closer, F.struct(s["division"].alias("division"), d.alias("d"))).otherwise(acc)
 
-    best = F.aggregate(F.col("stations"), init, step)
-    out = paired.select("*", best.alias("_best")).drop("stations")
-    return out.select(
-        *[c for c in out.columns if c != "_best"],
-        F.col("_best.division").alias("division"),
-        F.col("_best.d").alias("distance_km"),
-    ).where(F.col("division").isNotNull())
+    return F.aggregate(candidates, init, step)
+
+
+def _assign(df: DataFrame, stations: Column, n: int | None, lat: str, lon: str) -> DataFrame:
+    """Add division and distance_km; ``n`` is the array length when it is unrolled."""
+    p_lat, p_lon = F.col(lat), F.col(lon)
+    vec = _unit_vector(p_lat, p_lon)
+    df = df.select("*", *[e.alias(f"_p{c}") for c, e in zip("xyz", vec)])
+    px, py, pz = F.col("_px"), F.col("_py"), F.col("_pz")
+    helpers = ["_px", "_py", "_pz", "_lim", "_res"]
+    if n is None:
+        cmin = F.array_min(F.transform(stations, lambda s: _chord(px, py, pz, s)))
+        df = df.select("*", (cmin * F.lit(1.0 + CHORD_MARGIN) + F.lit(1e-300)).alias("_lim"))
+        res = _exact_among(stations, p_lat, p_lon, px, py, pz, F.col("_lim"))
+    else:
+        chords = [f"_c{i}" for i in range(n)]
+        helpers += chords + ["_k", "_i"]
+        df = df.select(
+            "*", *[_chord(px, py, pz, F.element_at(stations, i + 1)).alias(c) for i, c in enumerate(chords)]
+        )
+        cmin = F.least(*map(F.col, chords)) if n > 1 else F.col(chords[0])
+        df = df.select("*", (cmin * F.lit(1.0 + CHORD_MARGIN) + F.lit(1e-300)).alias("_lim"))
+        is_cand = [F.col(c) <= F.col("_lim") for c in chords]
+        k = sum((F.when(c, 1).otherwise(0) for c in is_cand), F.lit(0))
+        first = None
+        for i, c in enumerate(is_cand):
+            first = F.when(c, i + 1) if first is None else first.when(c, i + 1)
+        df = df.select("*", k.alias("_k"), first.alias("_i"))
+        winner = F.element_at(stations, F.col("_i"))
+        single = F.struct(
+            winner["division"].alias("division"),
+            haversine_km(p_lat, p_lon, winner["lat"], winner["lon"]).alias("d"),
+        )
+        res = F.when(F.col("_k") == 1, single).otherwise(
+            _exact_among(stations, p_lat, p_lon, px, py, pz, F.col("_lim"))
+        )
+    df = df.select("*", res.alias("_res"))
+    keep = [c for c in df.columns if c not in helpers]
+    # No filter on the result: it would be pushed below these projections
+    # and repeat the whole distance computation inside the scan's filter.
+    return df.select(
+        *keep, F.col("_res.division").alias("division"), F.col("_res.d").alias("distance_km")
+    )
+
+
+def _station_struct(name, lat, lon, x, y, z) -> Column:
+    return F.struct(*[v.alias(f) for f, v in zip(_STATION_FIELDS, (name, lat, lon, x, y, z))])
+
+
+def station_array(stations: DataFrame) -> DataFrame:
+    """One row holding every usable station in ``stations``, sorted by name."""
+    s = usable_stations(stations)
+    x, y, z = _unit_vector(F.col("lat"), F.col("lon"))
+    row = _station_struct(F.col("division"), F.col("lat"), F.col("lon"), x, y, z)
+    return s.select(row.alias("s")).agg(F.array_sort(F.collect_list("s")).alias("stations"))
+
+
+def _literal_array(rows: list[tuple]) -> Column:
+    structs = [
+        _station_struct(*map(F.lit, (name, lat, lon, *_unit_vector_py(lat, lon))))
+        for name, lat, lon in rows
+    ]
+    return F.array(*structs)
+
+
+def _no_station(points: DataFrame) -> DataFrame:
+    return points.where(F.lit(False)).select(
+        "*",
+        F.lit(None).cast("string").alias("division"),
+        F.lit(None).cast("double").alias("distance_km"),
+    )
 
 
 def assign_nearest(
@@ -121,19 +173,31 @@ def assign_nearest(
     ``operators.joins``); without one, small station tables are inlined.
     No usable station gives no rows.
     """
-    from crimescope.operators.joins import normalize_strategy
-
     s = normalize_strategy(strategy)
+    usable = usable_stations(stations)
     if s is None:
-        rows = _station_rows(stations, max_inline)
-        if rows is not None:
-            return _inline_assign(points, rows, lat, lon)
-    n = usable_stations(stations).limit(MAX_ARRAY_STATIONS + 1).count()
-    if n > MAX_ARRAY_STATIONS:
-        raise ValueError(
-            f"more than {MAX_ARRAY_STATIONS} usable stations: too many to pair by array"
+        rows = (
+            usable.select("division", "lat", "lon")
+            .orderBy("division", "lat", "lon")
+            .limit(max_inline + 1)
+            .collect()
         )
-    return _array_assign(points, stations, s, lat, lon)
+        if len(rows) <= max_inline:
+            if not rows:
+                return _no_station(points)
+            stations_col = _literal_array([(r[0], float(r[1]), float(r[2])) for r in rows])
+            return _assign(points, stations_col, len(rows), lat, lon)
+    n = usable.limit(MAX_ARRAY_STATIONS + 1).count()
+    if n == 0:
+        return _no_station(points)
+    if n > MAX_ARRAY_STATIONS:
+        raise ValueError(f"more than {MAX_ARRAY_STATIONS} usable stations: too many for one array row")
+    arr = with_strategy(station_array(stations), s)
+    if s is None:
+        arr = F.broadcast(arr)
+    paired = points.crossJoin(arr)
+    out = _assign(paired, F.col("stations"), n if n <= max_inline else None, lat, lon)
+    return out.drop("stations")
 
 
 def all_station_distances(

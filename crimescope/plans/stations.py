@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 from crimescope.functions.daypart import part_of_day
 from crimescope.functions.geo import usable_point
 from crimescope.operators.nearest import all_station_distances, assign_nearest
+from crimescope.operators.partitioning import spread
 from crimescope.sources.incidents import TYPED_INCIDENTS_SQL
 from crimescope.sources.stations import TYPED_STATIONS_SQL
 
@@ -25,7 +26,7 @@ def nearest_station(
 ) -> DataFrame:
     """dr_no (and ``keep`` columns), division and unrounded distance_km per usable incident."""
     cols = ["dr_no"] + list(keep or [])
-    points = valid_coordinates(incidents).select(*cols, "lat", "lon")
+    points = spread(valid_coordinates(incidents).select(*cols, "lat", "lon"))
     assigned = assign_nearest(points, stations, strategy)
     return assigned.select(*cols, "division", "distance_km")
 
