@@ -201,3 +201,196 @@ def station_year_load(spark: SparkSession, folder: str) -> DataFrame:
 def station_daypart_load(spark: SparkSession, folder: str) -> DataFrame:
     """Station load per division and part of day."""
     return stations.station_daypart_load(_incidents(spark, folder), _stations(spark, folder))
+
+
+# ---- loaders and health ------------------------------------------------------
+
+from crimescope.plans import approx, cleaning, models, profiles, spatial, trends  # noqa: E402
+from crimescope.sources.incidents import SOURCE_FILES  # noqa: E402
+
+
+def _raw(spark, folder):
+    return sources.read_raw_incidents(spark, folder)
+
+
+def smoke_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the station table with inferred types and count its rows."""
+    return profiles.smoke_scan(sources.read_raw_stations(spark, folder))
+
+
+def load_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """The station table with each column's type inferred from its values."""
+    return sources.infer_text_types(sources.read_raw_stations(spark, folder))
+
+
+def layout_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the layouts of the two incident source files.
+
+    In a data folder both files land in one table whose columns each file
+    shares; the comparison fails loudly when they differ.
+    """
+    raw = _raw(spark, folder)
+    layouts = {name: raw.columns for name in SOURCE_FILES}
+    sources.check_layouts(layouts)
+    return profiles.layout_check(spark, layouts[SOURCE_FILES[0]], layouts[SOURCE_FILES[1]])
+
+
+def loader_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts and key health counts of every loader."""
+    return profiles.loader_health(_incidents(spark, folder), _income(spark, folder), _stations(spark, folder), _blocks(spark, folder))
+
+
+def parse_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and rows lacking a year or a time."""
+    return profiles.parse_health(_incidents(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and empty counts of every raw incident column."""
+    return profiles.null_profile(_raw(spark, folder))
+
+
+def example_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Three smallest distinct values of every raw incident column."""
+    return profiles.example_values(_raw(spark, folder))
+
+
+def date_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse rate and range of the occurrence dates."""
+    return profiles.date_profile(_raw(spark, folder))
+
+
+def year_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per occurrence year."""
+    return profiles.year_histogram(_incidents(spark, folder))
+
+
+def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Range and unreadable counts of the numeric text columns."""
+    return profiles.numeric_profile(_raw(spark, folder), sources.read_raw_income(spark, folder))
+
+
+def length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of the raw time text length."""
+    return profiles.length_histogram(_raw(spark, folder))
+
+
+def top_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten most frequent premise descriptions."""
+    return profiles.top_values(_raw(spark, folder))
+
+
+def sentinel_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Street rows and zero-coordinate sentinels."""
+    return profiles.sentinel_counts(_raw(spark, folder))
+
+
+def geojson_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Member, property and geometry-type frequencies of the census features."""
+    return profiles.geojson_profile(sources.feature_lines(sources.read_block_lines(spark, folder)))
+
+
+def hour_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per hour of day with its part of day."""
+    return profiles.hour_histogram(spark, _incidents(spark, folder))
+
+
+# ---- trends ----------------------------------------------------------------
+
+def report_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Reporting delay per report year."""
+    return trends.report_delay_profile(_raw(spark, folder))
+
+
+def area_daypart_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Timed and street incidents per area and part of day."""
+    return trends.area_daypart_matrix(_incidents(spark, folder))
+
+
+def top_premises_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Three most frequent premises per area."""
+    return trends.top_premises_by_area(_incidents(spark, folder))
+
+
+def top_crimes_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Five most frequent crime codes per year."""
+    return trends.top_crimes_per_year(_incidents(spark, folder))
+
+
+def arrest_share_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrest share per area."""
+    return trends.arrest_share_by_area(_raw(spark, folder))
+
+
+def area_month_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Zero-filled monthly counts per area with month-over-month change."""
+    return trends.area_month_trend(spark, _incidents(spark, folder))
+
+
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """First 20 typed incidents by record number."""
+    return trends.preview_rows(_incidents(spark, folder))
+
+
+# ---- cleaning ----------------------------------------------------------------
+
+def dedup_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw incidents without exact repeated rows."""
+    return cleaning.dedup_incidents(_raw(spark, folder))
+
+
+def validate_incidents(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Failing rows with reasons, written to a quarantine folder and read back."""
+    from crimescope.session import new_work_dir
+
+    quarantine = quarantine or new_work_dir(spark, "quarantine")
+    failures, _typed = cleaning.validate_incidents(_raw(spark, folder), quarantine)
+    return failures
+
+
+def upsert_incidents(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The record store after merging the newer file over the older one."""
+    from crimescope.session import new_work_dir
+
+    store = store or new_work_dir(spark, "incident_store")
+    return cleaning.upsert_incidents(spark, _incidents(spark, folder), store)
+
+
+# ---- approximate reports -------------------------------------------------------
+
+def approx_distinct_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct record numbers per area and year."""
+    return approx.approx_distinct_records(_incidents(spark, folder))
+
+
+def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile nearest distance per division."""
+    return approx.approx_distance_quantiles(_incidents(spark, folder), _stations(spark, folder))
+
+
+def approx_top_premises(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent premises found in one bounded-memory pass."""
+    return approx.approx_top_premises(_raw(spark, folder))
+
+
+# ---- models and spatial ----------------------------------------------------------
+
+def hotspot_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident hotspots by k-means started from the stations."""
+    return models.hotspot_kmeans(_incidents(spark, folder), sources.read_raw_stations(spark, folder))
+
+
+def arrest_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out evaluation of the arrest-outcome model."""
+    return models.arrest_outcome_model(_incidents(spark, folder))
+
+
+def incident_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-month incident forecast per area."""
+    return models.incident_volume_forecast(_incidents(spark, folder))
+
+
+def zip_incident_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per thousand residents per ZIP, by point-in-polygon."""
+    features = sources.feature_lines(sources.read_block_lines(spark, folder))
+    return spatial.zip_incident_rate(_incidents(spark, folder), features, _income(spark, folder))

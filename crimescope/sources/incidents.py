@@ -27,6 +27,10 @@ RAW_INCIDENT_COLUMNS = [
 ]
 
 
+# The two published incident files, older first.
+SOURCE_FILES = ("crime_data_2010_2019.csv", "crime_data_2020_present.csv")
+
+
 def header_name(text: str) -> str:
     """Normalise a CSV header (``Part 1-2`` -> ``part_1_2``, ``DATE OCC`` -> ``date_occ``)."""
     return re.sub(r"[^0-9a-z]+", "_", text.strip().lstrip("﻿").lower()).strip("_")
