@@ -101,3 +101,63 @@ def area_month_trend(spark: SparkSession, incidents: DataFrame) -> DataFrame:
 def preview_rows(incidents: DataFrame, n: int = 20) -> DataFrame:
     """The first n typed rows by record number (a top-n, not a full sort)."""
     return incidents.orderBy("dr_no").limit(n)
+
+
+# DuckDB checks over the raw tables.
+from crimescope.sources.incidents import TYPED_INCIDENTS_SQL  # noqa: E402
+
+_PART_SQL = """CASE WHEN time_occ BETWEEN 500 AND 1159 THEN 'Morning'
+            WHEN time_occ BETWEEN 1200 AND 1659 THEN 'Afternoon'
+            WHEN time_occ BETWEEN 1700 AND 2059 THEN 'Evening' ELSE 'Night' END"""
+
+REPORT_DELAY_PROFILE_SQL = """
+WITH d AS (
+  SELECT CAST(year(CAST(try_strptime(date_rptd, '%Y %b %d %I:%M:%S %p') AS DATE)) AS INTEGER) AS report_year,
+         date_diff('day', CAST(try_strptime(date_occ, '%Y %b %d %I:%M:%S %p') AS DATE),
+                          CAST(try_strptime(date_rptd, '%Y %b %d %I:%M:%S %p') AS DATE)) AS delay
+  FROM incident_reports)
+SELECT report_year, CAST(count(*) AS BIGINT) AS rows, avg(delay) AS mean_delay, CAST(max(delay) AS INTEGER) AS max_delay,
+       CAST(count(*) FILTER (WHERE delay > 30) AS BIGINT) AS late_rows,
+       round(count(*) FILTER (WHERE delay > 30) / count(*), 4) AS late_share
+FROM d WHERE delay IS NOT NULL GROUP BY report_year
+"""
+
+AREA_DAYPART_MATRIX_SQL = f"""
+SELECT area, {_PART_SQL} AS part, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE premis_desc = 'STREET') AS BIGINT) AS street
+FROM ({TYPED_INCIDENTS_SQL}) WHERE time_occ IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_PREMISES_BY_AREA_SQL = f"""
+SELECT area, premis, n, CAST(ranking AS INTEGER) AS ranking FROM (
+  SELECT area, premis, CAST(count(*) AS BIGINT) AS n,
+         row_number() OVER (PARTITION BY area ORDER BY count(*) DESC, premis) AS ranking
+  FROM ({TYPED_INCIDENTS_SQL}) WHERE premis IS NOT NULL GROUP BY area, premis)
+WHERE ranking <= 3
+"""
+
+TOP_CRIMES_PER_YEAR_SQL = f"""
+SELECT year, crm_cd, crm_cd_desc, n, CAST(ranking AS INTEGER) AS ranking FROM (
+  SELECT year, crm_cd, min(crm_cd_desc) AS crm_cd_desc, CAST(count(*) AS BIGINT) AS n,
+         row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, crm_cd) AS ranking
+  FROM ({TYPED_INCIDENTS_SQL}) WHERE year IS NOT NULL GROUP BY year, crm_cd)
+WHERE ranking <= 5
+"""
+
+ARREST_SHARE_BY_AREA_SQL = """
+SELECT area_name AS area, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE status IN ('AA', 'JA')) AS BIGINT) AS arrests,
+       round(count(*) FILTER (WHERE status IN ('AA', 'JA')) / count(*), 4) AS arrest_share
+FROM incident_reports GROUP BY area_name
+"""
+
+AREA_MONTH_TREND_SQL = f"""
+WITH c AS (SELECT area, year * 12 + month - 1 AS ym, count(*) AS n FROM ({TYPED_INCIDENTS_SQL})
+           WHERE year IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT area, min(ym) AS lo, max(ym) AS hi FROM c GROUP BY area),
+g AS (SELECT area, unnest(range(lo, hi + 1)) AS ym FROM s),
+f AS (SELECT g.area, g.ym, coalesce(c.n, 0) AS n FROM g LEFT JOIN c ON g.area = c.area AND g.ym = c.ym)
+SELECT area, CAST(floor(ym / 12) AS INTEGER) AS year, CAST(ym % 12 + 1 AS INTEGER) AS month, CAST(n AS BIGINT) AS n,
+       CAST(n - lag(n) OVER (PARTITION BY area ORDER BY ym) AS BIGINT) AS change
+FROM f
+"""
