@@ -33,7 +33,7 @@ def _per_capita(joined: DataFrame) -> DataFrame:
     value = F.col("income").cast("bigint") * F.col("households") / F.col("pop")
     return joined.select(
         "zip", "pop", "income", F.round(value.cast("double"), 2).alias("per_capita_income")
-    ).orderBy(F.desc_nulls_last("per_capita_income"), F.asc("zip"))
+    ).orderBy(F.desc_nulls_last("per_capita_income"), F.asc("zip"), F.asc("income"))
 
 
 def per_capita_income(blocks: DataFrame, income: DataFrame, strategy: str | None = None) -> DataFrame:
@@ -138,7 +138,7 @@ SELECT t.zip, t.pop, i.income,
        round(CAST(CAST(i.income AS BIGINT) * t.households AS DOUBLE) / t.pop, 2) AS per_capita_income
 FROM totals t JOIN income i ON t.zip = i.zip
 WHERE t.zip IS NOT NULL AND i.income IS NOT NULL
-ORDER BY per_capita_income DESC NULLS LAST, t.zip
+ORDER BY per_capita_income DESC NULLS LAST, t.zip, i.income
 """
 
 ZIP_MATCH_REPORT_SQL = f"""
