@@ -39,3 +39,18 @@ def usable_point(lat: Column | str, lon: Column | str) -> Column:
         & (lat != 0)
         & (lon != 0)
     )
+
+
+def sql_double(value: float) -> str:
+    """A double literal in Spark SQL text that reads back as exactly ``value``."""
+    return f"({float(value)!r}D)"
+
+
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """SQL text of ``haversine_km`` over SQL expressions (same operations, same result)."""
+    return (
+        f"({sql_double(2.0 * EARTH_RADIUS_KM)} * asin(least({sql_double(1.0)}, sqrt("
+        f"sin(radians(({lat2}) - ({lat1})) / 2) * sin(radians(({lat2}) - ({lat1})) / 2)"
+        f" + cos(radians({lat1})) * cos(radians({lat2}))"
+        f" * (sin(radians(({lon2}) - ({lon1})) / 2) * sin(radians(({lon2}) - ({lon1})) / 2))))))"
+    )

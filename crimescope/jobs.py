@@ -58,23 +58,37 @@ def top_months_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 def convert_incidents_parquet(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the typed incidents as Parquet to ``out`` and read the copy back."""
+    from crimescope.operators.partitioning import spread
     from crimescope.session import new_work_dir
 
     out = out or new_work_dir(spark, "incidents_parquet")
-    return sources.convert_to_parquet(spark, _incidents(spark, folder), out)
+    raw = spread(sources.read_raw_incidents(spark, folder))
+    return sources.convert_to_parquet(spark, sources.type_incidents(raw), out)
+
+
+def typed_copy(spark: SparkSession, folder: str) -> str:
+    """Path of a typed Parquet copy of the folder's incident table, made if missing.
+
+    Copies live under the shared checkpoint folder, named by a fingerprint
+    of the source files, so the text is converted once and every later
+    report reads the columnar copy until the source changes.
+    """
+    from crimescope.session import shared_dir
+
+    src = sources.table_path(folder, sources.INCIDENTS)
+    out = f"{shared_dir(spark)}/crimescope/typed-incidents-{sources.source_fingerprint(spark, src)}"
+    if not sources.has_committed_output(spark, out):
+        convert_incidents_parquet(spark, folder, out)
+    return out
 
 
 def top_months_parquet(spark: SparkSession, folder: str, copy: str | None = None) -> DataFrame:
     """Three busiest months per year, read from the typed Parquet copy.
 
-    When ``copy`` names an existing copy it is read directly; otherwise the
-    copy is made first.
+    ``copy`` names a copy written by ``convert_incidents_parquet``; without
+    it the folder's current copy is used (and made if missing).
     """
-    if copy is None:
-        typed = convert_incidents_parquet(spark, folder)
-    else:
-        typed = spark.read.parquet(copy)
-    return months.top_months(typed)
+    return months.top_months(spark.read.parquet(copy or typed_copy(spark, folder)))
 
 
 # ---- income ----------------------------------------------------------------

@@ -8,25 +8,36 @@ behind a checked bound, so the lineage never grows across rounds.
 """
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from crimescope.functions.geo import sql_double
 
 # Most centres handled as literals in one projection.
 MAX_CENTRES = 256
 
 
-def _assign(points: DataFrame, centres: list[tuple[int, float, float]]) -> Column:
-    """Id of the centre at least squared distance (ties to the smaller id)."""
-    ordered = sorted(centres)
-    dists = [
-        (F.col("lat") - F.lit(c_lat)) * (F.col("lat") - F.lit(c_lat))
-        + (F.col("lon") - F.lit(c_lon)) * (F.col("lon") - F.lit(c_lon))
-        for _, c_lat, c_lon in ordered
+def _distances(centres: list[tuple[int, float, float]]) -> list[str]:
+    """SQL text of the squared distance to each centre, in centre-id order."""
+    return [
+        f"(lat - {sql_double(c_lat)}) * (lat - {sql_double(c_lat)})"
+        f" + (lon - {sql_double(c_lon)}) * (lon - {sql_double(c_lon)})"
+        for _, c_lat, c_lon in sorted(centres)
     ]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    pick = None
-    for (cid, _, _), d in zip(ordered, dists):
-        pick = F.when(d == best, F.lit(cid)) if pick is None else pick.when(d == best, F.lit(cid))
-    return pick
+
+
+def _assigned(points: DataFrame, centres: list[tuple[int, float, float]]) -> DataFrame:
+    """Points with ``id``, the centre at least squared distance (ties to the smaller id).
+
+    Written as SQL text so that building it costs a few calls, not one per
+    operator, in every round.
+    """
+    ids = [c[0] for c in sorted(centres)]
+    dists = _distances(centres)
+    if len(dists) == 1:
+        return points.select(F.lit(ids[0]).alias("id"), "lat", "lon")
+    best = points.select("lat", "lon", F.expr(f"least({', '.join(f'({d})' for d in dists)})").alias("_best"))
+    pick = "CASE " + " ".join(f"WHEN ({d}) = _best THEN {cid}" for cid, d in zip(ids, dists)) + " END"
+    return best.select(F.expr(pick).alias("id"), "lat", "lon")
 
 
 def lloyd(points: DataFrame, centres: list[tuple[int, float, float]], rounds: int = 10) -> DataFrame:
@@ -47,7 +58,7 @@ def lloyd(points: DataFrame, centres: list[tuple[int, float, float]], rounds: in
         for _ in range(rounds):
             cs = [(cid, lat, lon) for cid, (lat, lon) in current.items()]
             moved = (
-                pts.select(_assign(pts, cs).alias("id"), "lat", "lon")
+                _assigned(pts, cs)
                 .groupBy("id")
                 .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
                 .collect()
@@ -57,7 +68,7 @@ def lloyd(points: DataFrame, centres: list[tuple[int, float, float]], rounds: in
         cs = [(cid, lat, lon) for cid, (lat, lon) in current.items()]
         counts = {
             r["id"]: r["n"]
-            for r in pts.select(_assign(pts, cs).alias("id")).groupBy("id").count().withColumnRenamed("count", "n").collect()
+            for r in _assigned(pts, cs).groupBy("id").count().withColumnRenamed("count", "n").collect()
         }
     finally:
         pts.unpersist()

@@ -39,7 +39,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from crimescope.functions.geo import haversine_km
+from crimescope.functions.geo import haversine_km, haversine_sql, sql_double
 from crimescope.operators.joins import normalize_strategy, with_strategy
 
 # Station tables up to this many rows are unrolled into per-station columns.
@@ -89,8 +89,15 @@ def _exact_among(stations: Column, lat: Column, lon: Column, px, py, pz, limit:
     return F.aggregate(candidates, init, step)
 
 
-def _assign(df: DataFrame, stations: Column, n: int | None, lat: str, lon: str) -> DataFrame:
-    """Add division and distance_km; ``n`` is the array length when it is unrolled."""
+def _assign(df: DataFrame, stations: Column, n: int | None, lat: str, lon: str,
+            literals: list[tuple] | None = None) -> DataFrame:
+    """Add division and distance_km.
+
+    ``stations`` is the sorted station array; ``n`` its length when the
+    ranking is unrolled (None ranks with array functions).  ``literals``,
+    when given, are the same stations as (name, lat, lon, x, y, z) values,
+    used directly in the unrolled ranking so the plan holds plain numbers.
+    """
     p_lat, p_lon = F.col(lat), F.col(lon)
     vec = _unit_vector(p_lat, p_lon)
     df = df.select("*", *[e.alias(f"_p{c}") for c, e in zip("xyz", vec)])
@@ -103,22 +110,31 @@ def _assign(df: DataFrame, stations: Column, n: int | None, lat: str, lon: str)
     else:
         chords = [f"_c{i}" for i in range(n)]
         helpers += chords + ["_k", "_i"]
-        df = df.select(
-            "*", *[_chord(px, py, pz, F.element_at(stations, i + 1)).alias(c) for i, c in enumerate(chords)]
-        )
-        cmin = F.least(*map(F.col, chords)) if n > 1 else F.col(chords[0])
-        df = df.select("*", (cmin * F.lit(1.0 + CHORD_MARGIN) + F.lit(1e-300)).alias("_lim"))
-        is_cand = [F.col(c) <= F.col("_lim") for c in chords]
-        k = sum((F.when(c, 1).otherwise(0) for c in is_cand), F.lit(0))
-        first = None
-        for i, c in enumerate(is_cand):
-            first = F.when(c, i + 1) if first is None else first.when(c, i + 1)
-        df = df.select("*", k.alias("_k"), first.alias("_i"))
-        winner = F.element_at(stations, F.col("_i"))
-        single = F.struct(
-            winner["division"].alias("division"),
-            haversine_km(p_lat, p_lon, winner["lat"], winner["lon"]).alias("d"),
-        )
+        if literals is not None:
+            # Plain SQL text: one call per column instead of one per operator.
+            terms = [
+                F.expr(" + ".join(f"(_p{c} - {sql_double(v)}) * (_p{c} - {sql_double(v)})" for c, v in zip("xyz", xyz)))
+                for *_, x, y, z in literals
+                for xyz in [(x, y, z)]
+            ]
+        else:
+            terms = [_chord(px, py, pz, F.element_at(stations, i + 1)) for i in range(n)]
+        df = df.select("*", *[t.alias(c) for t, c in zip(terms, chords)])
+        cmin = f"least({', '.join(chords)})" if n > 1 else chords[0]
+        df = df.select("*", F.expr(f"{cmin} * {sql_double(1.0 + CHORD_MARGIN)} + 1e-300").alias("_lim"))
+        k = " + ".join(f"CASE WHEN {c} <= _lim THEN 1 ELSE 0 END" for c in chords)
+        first = "CASE " + " ".join(f"WHEN {c} <= _lim THEN {i + 1}" for i, c in enumerate(chords)) + " END"
+        df = df.select("*", F.expr(k).alias("_k"), F.expr(first).alias("_i"))
+        if literals is not None:
+            names = "array(" + ", ".join(_sql_string(r[0]) for r in literals) + ")"
+            lats = "array(" + ", ".join(sql_double(r[1]) for r in literals) + ")"
+            lons = "array(" + ", ".join(sql_double(r[2]) for r in literals) + ")"
+            d = haversine_sql(lat, lon, f"element_at({lats}, _i)", f"element_at({lons}, _i)")
+            single = F.expr(f"named_struct('division', element_at({names}, _i), 'd', {d})")
+        else:
+            winner = F.element_at(stations, F.col("_i"))
+            w_name, w_lat, w_lon = winner["division"], winner["lat"], winner["lon"]
+            single = F.struct(w_name.alias("division"), haversine_km(p_lat, p_lon, w_lat, w_lon).alias("d"))
         res = F.when(F.col("_k") == 1, single).otherwise(
             _exact_among(stations, p_lat, p_lon, px, py, pz, F.col("_lim"))
         )
@@ -143,12 +159,20 @@ def station_array(stations: DataFrame) -> DataFrame:
     return s.select(row.alias("s")).agg(F.array_sort(F.collect_list("s")).alias("stations"))
 
 
-def _literal_array(rows: list[tuple]) -> Column:
-    structs = [
-        _station_struct(*map(F.lit, (name, lat, lon, *_unit_vector_py(lat, lon))))
-        for name, lat, lon in rows
-    ]
-    return F.array(*structs)
+def _literals(rows: list[tuple]) -> list[tuple]:
+    return [(name, lat, lon, *_unit_vector_py(lat, lon)) for name, lat, lon in rows]
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _literal_array(literals: list[tuple]) -> Column:
+    structs = []
+    for row in literals:
+        fields = [_sql_string(row[0])] + [sql_double(v) for v in row[1:]]
+        structs.append("named_struct(" + ", ".join(f"'{f}', {v}" for f, v in zip(_STATION_FIELDS, fields)) + ")")
+    return F.expr("array(" + ", ".join(structs) + ")")
 
 
 def _no_station(points: DataFrame) -> DataFrame:
@@ -185,8 +209,8 @@ def assign_nearest(
         if len(rows) <= max_inline:
             if not rows:
                 return _no_station(points)
-            stations_col = _literal_array([(r[0], float(r[1]), float(r[2])) for r in rows])
-            return _assign(points, stations_col, len(rows), lat, lon)
+            lits = _literals([(r[0], float(r[1]), float(r[2])) for r in rows])
+            return _assign(points, _literal_array(lits), len(lits), lat, lon, lits)
     n = usable.limit(MAX_ARRAY_STATIONS + 1).count()
     if n == 0:
         return _no_station(points)

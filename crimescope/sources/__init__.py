@@ -30,7 +30,7 @@ from crimescope.sources.blocks import (
     load_blocks,
 )
 from crimescope.sources.inferred import infer_text_types, read_csv_inferred
-from crimescope.sources.parquet import write_parquet, convert_to_parquet
+from crimescope.sources.parquet import write_parquet, convert_to_parquet, source_fingerprint, has_committed_output
 
 __all__ = [
     "table_path",
@@ -62,4 +62,6 @@ __all__ = [
     "read_csv_inferred",
     "write_parquet",
     "convert_to_parquet",
+    "source_fingerprint",
+    "has_committed_output",
 ]
