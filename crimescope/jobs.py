@@ -408,3 +408,20 @@ def zip_incident_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per thousand residents per ZIP, by point-in-polygon."""
     features = sources.feature_lines(sources.read_block_lines(spark, folder))
     return spatial.zip_incident_rate(_incidents(spark, folder), features, _income(spark, folder))
+
+
+# ---- further reports -------------------------------------------------------------
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area: incidents more than 5 km from their nearest station."""
+    return stations.coverage_gaps(_incidents(spark, folder), _stations(spark, folder))
+
+
+def hot_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five addresses with the most incidents per area."""
+    return trends.hot_locations(_raw(spark, folder))
+
+
+def victim_age_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per victim sex and age band."""
+    return trends.victim_age_bands(_raw(spark, folder))

@@ -63,6 +63,23 @@ def station_daypart_load(incidents: DataFrame, stations: DataFrame) -> DataFrame
     )
 
 
+def coverage_gaps(incidents: DataFrame, stations: DataFrame, threshold_km: float = 5.0) -> DataFrame:
+    """Per area: located incidents, those farther than ``threshold_km`` from
+    their nearest station, their share (4 places) and the largest distance.
+
+    Points to where new stations or patrol posts would shorten distances.
+    """
+    assigned = nearest_station(incidents, stations, keep=["area"])
+    located = F.count(F.lit(1))
+    far = F.count_if(F.col("distance_km") > F.lit(float(threshold_km)))
+    return assigned.groupBy("area").agg(
+        located.alias("located"),
+        far.alias("far"),
+        F.round(far / located, 4).alias("far_share"),
+        F.max("distance_km").alias("max_distance_km"),
+    )
+
+
 def station_distances(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """dr_no, division, distance_km for every usable incident and usable station."""
     points = valid_coordinates(incidents).select("dr_no", "lat", "lon")
@@ -115,6 +132,19 @@ SELECT division, year, CAST(count(*) AS BIGINT) AS incident_count,
 FROM n WHERE year IS NOT NULL GROUP BY division, year
 """
 
+COVERAGE_GAPS_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS rid, * FROM ({VALID_COORDINATES_SQL})),
+s AS (SELECT * FROM ({TYPED_STATIONS_SQL})
+      WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)),
+d AS (SELECT p.rid, p.area, {_HAVERSINE_SQL} AS distance_km FROM p CROSS JOIN s),
+n AS (SELECT rid, area, min(distance_km) AS distance_km FROM d GROUP BY rid, area)
+SELECT area, CAST(count(*) AS BIGINT) AS located,
+       CAST(count(*) FILTER (WHERE distance_km > 5) AS BIGINT) AS far,
+       round(count(*) FILTER (WHERE distance_km > 5) / count(*), 4) AS far_share,
+       max(distance_km) AS max_distance_km
+FROM n GROUP BY area
+"""
+
 STATION_DAYPART_LOAD_SQL = f"""
 WITH n AS ({_NEAREST_ASSIGNMENTS_SQL})
 SELECT division,

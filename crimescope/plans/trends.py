@@ -98,6 +98,50 @@ def area_month_trend(spark: SparkSession, incidents: DataFrame) -> DataFrame:
     )
 
 
+def normalized_location(col: str = "location"):
+    """Address text upper-cased, trimmed, with runs of blanks collapsed to one space."""
+    return F.upper(F.trim(F.regexp_replace(F.col(col), r"\s+", " ")))
+
+
+def hot_locations(raw: DataFrame, k: int = 5) -> DataFrame:
+    """The k addresses with the most incidents in each area: area, location, n, ranking.
+
+    Addresses are compared after normalisation (case, surrounding and
+    repeated blanks), so the same street address written with different
+    spacing counts once; empty addresses are left out.
+    """
+    loc = normalized_location()
+    counts = (
+        raw.select(F.col("area_name").alias("area"), loc.alias("location"))
+        .where(F.col("location").isNotNull() & (F.col("location") != ""))
+        .groupBy("area", "location")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    ranked = top_k_per_group(counts, ["area"], [F.desc("n"), F.asc("location")], k, "ranking")
+    return ranked.select("area", "location", "n", F.col("ranking").cast("int").alias("ranking"))
+
+
+# Victim age bands: label and inclusive lower bound, in order.
+AGE_BANDS = (("0-17", 1), ("18-29", 18), ("30-44", 30), ("45-64", 45), ("65+", 65))
+
+
+def victim_age_bands(raw: DataFrame) -> DataFrame:
+    """Incidents per victim sex and age band.
+
+    vict_age 0, -1, NULL or unreadable is 'unknown' (the files use 0 and -1
+    for an unknown age); sex is the letter as written, 'unknown' when NULL
+    or empty.
+    """
+    from crimescope.functions.numbers import whole_int
+
+    age = whole_int("vict_age")
+    band = F.lit("unknown")
+    for label, lo in AGE_BANDS:
+        band = F.when(age >= lo, F.lit(label)).otherwise(band)
+    sex = F.when(F.trim(F.col("vict_sex")) != "", F.trim(F.col("vict_sex"))).otherwise(F.lit("unknown"))
+    return raw.groupBy(sex.alias("vict_sex"), band.alias("age_band")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def preview_rows(incidents: DataFrame, n: int = 20) -> DataFrame:
     """The first n typed rows by record number (a top-n, not a full sort)."""
     return incidents.orderBy("dr_no").limit(n)
@@ -161,3 +205,26 @@ SELECT area, CAST(floor(ym / 12) AS INTEGER) AS year, CAST(ym % 12 + 1 AS INTEGE
        CAST(n - lag(n) OVER (PARTITION BY area ORDER BY ym) AS BIGINT) AS change
 FROM f
 """
+
+HOT_LOCATIONS_SQL = r"""
+SELECT area, location, n, CAST(ranking AS INTEGER) AS ranking FROM (
+  SELECT area, location, CAST(count(*) AS BIGINT) AS n,
+         row_number() OVER (PARTITION BY area ORDER BY count(*) DESC, location) AS ranking
+  FROM (SELECT area_name AS area, upper(trim(regexp_replace(location, '\s+', ' ', 'g'))) AS location
+        FROM incident_reports)
+  WHERE location IS NOT NULL AND location <> ''
+  GROUP BY area, location)
+WHERE ranking <= 5
+"""
+
+VICTIM_AGE_BANDS_SQL = r"""
+WITH v AS (
+  SELECT CASE WHEN trim(vict_sex) <> '' THEN trim(vict_sex) ELSE 'unknown' END AS vict_sex,
+         CASE WHEN regexp_matches(vict_age, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(vict_age) AS INTEGER) END AS age
+  FROM incident_reports)
+SELECT vict_sex,
+       CASE WHEN age >= 65 THEN '65+' WHEN age >= 45 THEN '45-64' WHEN age >= 30 THEN '30-44'
+            WHEN age >= 18 THEN '18-29' WHEN age >= 1 THEN '0-17' ELSE 'unknown' END AS age_band,
+       CAST(count(*) AS BIGINT) AS n
+FROM v GROUP BY 1, 2
+"""
