@@ -26,11 +26,13 @@ Where the station array comes from is the plan choice:
   rows): the stations are read once on the driver behind that row check and
   become a literal array, which constant folding turns into literals inside
   one projection of the scan's stage.
-* Joined (a strategy requested, or more stations): the array is built as one
-  row by Spark and paired with the points by the requested strategy --
-  ``broadcast`` plans a broadcast nested loop join, ``shuffle_replicate_nl`` a
-  cartesian product with a one-row side.  The array's length is checked
-  before it is built.
+* Joined (a strategy requested): the array is built as one row by Spark and
+  paired with the points by the requested strategy -- ``broadcast`` plans a
+  broadcast nested loop join, ``shuffle_replicate_nl`` a cartesian product
+  with a one-row side.  The array's length is checked before it is built.
+* Grid (no strategy, more stations than the inline limit): an exact search
+  over a grid of station cells (see ``operators.grid_nearest``), so the work
+  per point stays small however many stations there are.
 
 Neither plan groups by point or shuffles point-station pairs.
 """
@@ -40,6 +42,7 @@ import math
 from pyspark.sql import Column, DataFrame, functions as F
 
 from crimescope.functions.geo import haversine_km, haversine_sql, sql_double
+from crimescope.operators.grid_nearest import grid_assign
 from crimescope.operators.joins import normalize_strategy, with_strategy
 
 # Station tables up to this many rows are unrolled into per-station columns.
@@ -211,11 +214,17 @@ def assign_nearest(
                 return _no_station(points)
             lits = _literals([(r[0], float(r[1]), float(r[2])) for r in rows])
             return _assign(points, _literal_array(lits), len(lits), lat, lon, lits)
+    if s is None:
+        # Too many stations to inline: exact grid search, no per-point scan of all stations.
+        return grid_assign(points, usable.select("division", "lat", "lon"), lat, lon)
     n = usable.limit(MAX_ARRAY_STATIONS + 1).count()
     if n == 0:
         return _no_station(points)
     if n > MAX_ARRAY_STATIONS:
-        raise ValueError(f"more than {MAX_ARRAY_STATIONS} usable stations: too many for one array row")
+        raise ValueError(
+            f"more than {MAX_ARRAY_STATIONS} usable stations: too many for one array row; "
+            "run without a strategy to use the grid search"
+        )
     arr = with_strategy(station_array(stations), s)
     if s is None:
         arr = F.broadcast(arr)
