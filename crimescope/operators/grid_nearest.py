@@ -41,11 +41,13 @@ def _bound(lat: str, lon: str, size: float):
     dlat = F.least(F.col(lat) - lat_lo, lat_hi - F.col(lat))
     by_lat = F.lit(EARTH_RADIUS_KM * rad) * dlat
     dlon = F.least(F.col(lon) - lon_lo, lon_hi - F.col(lon))
-    band_cos = F.least(F.cos(F.radians(F.greatest(F.abs(lat_lo), F.abs(lat_hi)))), F.lit(1.0))
-    band_cos = F.when((lat_lo <= 0) & (lat_hi >= 0), F.least(band_cos, F.lit(1.0))).otherwise(band_cos)
-    a = F.cos(F.radians(F.col(lat))) * F.greatest(band_cos, F.lit(0.0)) * F.pow(F.sin(F.radians(dlon) / 2), 2)
+    # The smallest cosine in the band is at its largest absolute latitude.
+    band_cos = F.greatest(F.cos(F.radians(F.greatest(F.abs(lat_lo), F.abs(lat_hi)))), F.lit(0.0))
+    a = F.cos(F.radians(F.col(lat))) * band_cos * F.pow(F.sin(F.radians(dlon) / 2), 2)
     by_lon = F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-    return F.least(by_lat, by_lon)
+    # Across the 180th meridian longitudes wrap, so no bound holds there.
+    wraps = (lon_lo <= -180.0) | (lon_hi >= 180.0)
+    return F.when(wraps, F.lit(0.0)).otherwise(F.least(by_lat, by_lon))
 
 
 def grid_assign(points: DataFrame, stations: DataFrame, lat: str = "lat", lon: str = "lon",

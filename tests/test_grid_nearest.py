@@ -21,10 +21,11 @@ def test_grid_matches_all_pairs(spark):
     # Made-up stations: a dense cluster, a sparse spread and a few far away, plus exact duplicates.
     st = [(f"S{i:04d}", float(34 + rng.normal(0, 0.05)), float(-118.3 + rng.normal(0, 0.05))) for i in range(300)]
     st += [(f"T{i:04d}", float(rng.uniform(33.5, 34.5)), float(rng.uniform(-118.8, -118.0))) for i in range(200)]
-    st += [("FAR1", 40.0, -100.0), ("FAR2", -33.9, 151.2), ("DUPB", 34.2, -118.6), ("DUPA", 34.2, -118.6)]
+    st += [("FAR1", 40.0, -100.0), ("FAR2", -33.9, 151.2), ("DUPB", 34.2, -118.6), ("DUPA", 34.2, -118.6),
+           ("EAST", -17.0, 179.95), ("WEST", -17.0, -179.2)]
     stations = spark.createDataFrame(st, "division string, lat double, lon double")
     pts = [(i, float(rng.uniform(33.4, 34.6)), float(rng.uniform(-118.9, -117.9))) for i in range(1500)]
-    pts += [(9001, 34.2, -118.6), (9002, 60.0, 10.0), (9003, -40.0, 170.0)]
+    pts += [(9001, 34.2, -118.6), (9002, 60.0, 10.0), (9003, -40.0, 170.0), (9004, -17.0, -179.99)]
     points = spark.createDataFrame(pts, "pid bigint, lat double, lon double")
     want = _brute(points, stations)
     for size in (None, 0.001, 0.5):
@@ -36,3 +37,4 @@ def test_grid_matches_all_pairs(spark):
     }
     assert via == want
     assert (9001, "DUPA", 0.0) in via
+    assert any(p == 9004 and d == "EAST" for p, d, _ in via)
