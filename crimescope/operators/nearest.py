@@ -214,9 +214,12 @@ def assign_nearest(
                 return _no_station(points)
             lits = _literals([(r[0], float(r[1]), float(r[2])) for r in rows])
             return _assign(points, _literal_array(lits), len(lits), lat, lon, lits)
-    if s is None:
+    if s is None and not points.isStreaming:
         # Too many stations to inline: exact grid search, no per-point scan of all stations.
         return grid_assign(points, usable.select("division", "lat", "lon"), lat, lon)
+    if s is None:
+        # A stream cannot run the grid search's passes; pair with the broadcast array.
+        s = "broadcast"
     n = usable.limit(MAX_ARRAY_STATIONS + 1).count()
     if n == 0:
         return _no_station(points)

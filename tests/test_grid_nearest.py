@@ -38,3 +38,17 @@ def test_grid_matches_all_pairs(spark):
     assert via == want
     assert (9001, "DUPA", 0.0) in via
     assert any(p == 9004 and d == "EAST" for p, d, _ in via)
+
+
+def test_grid_shuffled_stations_match(spark, monkeypatch):
+    from crimescope.operators import grid_nearest
+
+    rng = np.random.default_rng(5)
+    st = [(f"S{i:03d}", float(rng.uniform(33.5, 34.5)), float(rng.uniform(-118.8, -118.0))) for i in range(150)]
+    stations = spark.createDataFrame(st, "division string, lat double, lon double")
+    pts = [(i, float(rng.uniform(33.5, 34.5)), float(rng.uniform(-118.8, -118.0))) for i in range(400)]
+    points = spark.createDataFrame(pts, "pid bigint, lat double, lon double")
+    want = _brute(points, stations)
+    monkeypatch.setattr(grid_nearest, "MAX_BROADCAST_STATIONS", 0)
+    got = {(r["pid"], r["division"], round(r["distance_km"], 9)) for r in grid_assign(points, stations).collect()}
+    assert got == want

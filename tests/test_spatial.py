@@ -43,3 +43,15 @@ def test_zip_incident_rate_matches_brute_force(spark, small_dir):
     for z, n in counts.items():
         assert got[z][0] == n, z
     assert sum(v[0] for v in got.values()) == sum(counts.values()) > 0
+
+
+def test_salted_polygon_join_matches_broadcast(spark, small_dir, monkeypatch):
+    from crimescope.operators import polygons
+
+    inc = sources.load_incidents(spark, small_dir)
+    lines = sources.feature_lines(sources.read_block_lines(spark, small_dir))
+    income = sources.load_income(spark, small_dir)
+    want = sorted(tuple(r) for r in spatial.zip_incident_rate(inc, lines, income).collect())
+    monkeypatch.setattr(polygons, "MAX_BROADCAST_CELLS", 0)
+    got = sorted(tuple(r) for r in spatial.zip_incident_rate(inc, lines, income).collect())
+    assert got == want
