@@ -10,7 +10,8 @@ session's shared ``spark.checkpoint.dir`` unless given a path.
 from pyspark.sql import DataFrame, SparkSession
 
 from crimescope import sources
-from crimescope.plans import daypart, income, months, stations
+from crimescope.plans import approx, cleaning, daypart, income, models, months, profiles, spatial, stations, trends
+from crimescope.sources.incidents import SOURCE_FILES
 
 
 def _incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,8 +220,6 @@ def station_daypart_load(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- loaders and health ------------------------------------------------------
 
-from crimescope.plans import approx, cleaning, models, profiles, spatial, trends  # noqa: E402
-from crimescope.sources.incidents import SOURCE_FILES  # noqa: E402
 
 
 def _raw(spark, folder):

@@ -3,7 +3,7 @@
 * Hotspots: k-means on incident locations, started from the police
   stations, so each centre shows where a station's incidents really cluster.
 * Arrest outcome: a logistic regression (Spark ML, fitted with distributed
-  L-BFGS) predicting whether an incident ends in an arrest, judged on
+  L-BFGS) predicting whether an incident ends in an arrest, evaluated on
   incidents held out by a hash of their record number.
 * Volume forecast: per area, a least-squares fit of monthly counts on a
   linear trend and month-of-year effects.  Spark does the counting; each

@@ -13,6 +13,10 @@ from crimescope.functions.dates import parse_report_date
 from crimescope.functions.numbers import decimal_text_value
 from crimescope.operators import profiling
 from crimescope.operators.topk import top_k
+from crimescope.sources.blocks import TYPED_BLOCKS_SQL
+from crimescope.sources.incidents import RAW_INCIDENT_COLUMNS, TYPED_INCIDENTS_SQL
+from crimescope.sources.income import TYPED_INCOME_SQL
+from crimescope.sources.stations import TYPED_STATIONS_SQL
 
 STREET = "STREET"
 
@@ -172,10 +176,6 @@ def layout_check(spark: SparkSession, left: list[str], right: list[str]) -> Data
 
 
 # DuckDB checks over the raw tables.
-from crimescope.sources.blocks import TYPED_BLOCKS_SQL  # noqa: E402
-from crimescope.sources.incidents import RAW_INCIDENT_COLUMNS, TYPED_INCIDENTS_SQL  # noqa: E402
-from crimescope.sources.income import TYPED_INCOME_SQL  # noqa: E402
-from crimescope.sources.stations import TYPED_STATIONS_SQL  # noqa: E402
 
 _DECIMAL_SQL = r"'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$'"
 _DATE_SQL = "CAST(try_strptime({c}, '%Y %b %d %I:%M:%S %p') AS DATE)"

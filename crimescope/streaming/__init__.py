@@ -11,7 +11,7 @@ Outputs:
   Parquet file sinks, whose commit log makes each batch visible whole and
   exactly once.
 * Running reports (shares, counts, station load) are written per batch into
-  ``epoch=<batch id>`` folders through ``foreachBatch``; a re-run of a batch
-  after a failure rewrites the same folder, and ``read_latest`` /
-  ``read_upserts`` give the current report.
+  ``epoch=<batch id>/attempt=<n>`` folders through ``foreachBatch``; a re-run
+  of a batch after a failure writes another attempt with the same rows, and
+  ``read_latest`` / ``read_upserts`` give the current report.
 """

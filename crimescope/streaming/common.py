@@ -1,5 +1,7 @@
 """Stream sources, triggers and result readers shared by the streaming jobs."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import StructType
 from crimescope.sources.incidents import RAW_INCIDENT_COLUMNS
 
 EPOCH = "epoch"
+ATTEMPT = "attempt"
 
 
 def raw_incident_schema() -> StructType:
@@ -38,29 +41,42 @@ def run(writer, available_now: bool = True, processing_time: str | None = None)
 
 
 def epoch_writer(out: str):
-    """A foreachBatch function writing each batch to ``out/epoch=<id>`` (replacing a re-run)."""
+    """A foreachBatch function writing batch ``id`` to ``out/epoch=<id>/attempt=<n>``.
+
+    A batch that runs again after a failure writes a new attempt folder
+    beside the first instead of replacing it; both hold the same rows, and
+    readers take one attempt per epoch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{EPOCH}={batch_id}")
+        attempt = time.time_ns()
+        batch.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{EPOCH}={batch_id}/{ATTEMPT}={attempt}")
 
     return write
 
 
-def read_latest(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """Rows of the newest epoch folder (a full result per epoch)."""
+def _epochs(spark: SparkSession, out: str) -> DataFrame | None:
     try:
         df = spark.read.parquet(out)
     except Exception:
+        return None
+    last_attempt = df.groupBy(EPOCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return df.join(last_attempt, [EPOCH, ATTEMPT], "left_semi").drop(ATTEMPT)
+
+
+def read_latest(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """Rows of the newest epoch (a full result per epoch)."""
+    df = _epochs(spark, out)
+    if df is None:
         return spark.createDataFrame([], schema)
     latest = df.agg(F.max(EPOCH).alias(EPOCH))
     return df.join(latest, EPOCH, "left_semi").drop(EPOCH)
 
 
 def read_upserts(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
-    """Newest row per key across epoch folders (each epoch holds changed rows)."""
-    try:
-        df = spark.read.parquet(out)
-    except Exception:
+    """Newest row per key across epochs (each epoch holds changed rows)."""
+    df = _epochs(spark, out)
+    if df is None:
         return spark.createDataFrame([], schema)
     w = Window.partitionBy(*keys).orderBy(F.desc(EPOCH))
     return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", EPOCH)

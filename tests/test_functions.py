@@ -1,3 +1,5 @@
+"""Column expressions on made-up values, odd ones included."""
+
 import datetime
 
 from pyspark.sql import functions as F

@@ -1,4 +1,8 @@
-"""Hand-checked cases for the four core reports, including odd rows."""
+"""Hand-checked cases for the four core reports, including odd rows.
+
+All rows here (premises, times, ZIP codes, incomes, stations, points) are
+made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,7 +120,7 @@ POINTS = "dr_no bigint, lat double, lon double"
 
 
 @pytest.mark.parametrize("strategy", [None, "broadcast", "shuffle_replicate_nl"])
-def test_station_load_reference_case(spark, strategy):
+def test_station_load_two_stations(spark, strategy):
     st = spark.createDataFrame([("A", 34.00, -118.20), ("B", 34.00, -118.00)], STATIONS)
     pts = spark.createDataFrame([(1, 34.00, -118.19), (2, 34.00, -118.21), (3, 34.00, -118.01)], POINTS)
     got = [tuple(r) for r in stations.station_load(pts, st, strategy).collect()]

@@ -1,4 +1,7 @@
-"""Loaders over the published file layouts, written by the test from small rows."""
+"""Loaders over the published file layouts, written by the test from small rows.
+
+Files other than those copied from the landed tables are made up for the tests.
+"""
 
 import os
 
@@ -102,6 +105,7 @@ def test_geojson_lines(spark, tmp_path):
         '   {"type":"Feature","properties":{"ZCTA20":90001,"POP20":"50","HOUSING20":20},"geometry":null},',
         '{ "type": "Feature", "properties": { "ZCTA20": null, "POP20": 7 }, "geometry": null },',
         '{ "type": "Feature", "properties": { "ZCTA20": "90002", "POP20": 2.5, "HOUSING20": 1 }, "geometry": null },',
+        # A deliberately broken line, made up for the test.
         '{ "type": "Feature", "properties": { "ZCTA20": "90003", "POP20": 1 broken',
         '{ "type": "Feature", "properties": { "ZCTA20": "90002", "POP20": 200, "HOUSING20": 50 }, "geometry": null }',
         "]",
