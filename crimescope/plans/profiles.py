@@ -135,22 +135,22 @@ def parse_health(incidents: DataFrame) -> DataFrame:
 
 
 def loader_health(incidents: DataFrame, income: DataFrame, stations: DataFrame, blocks: DataFrame) -> DataFrame:
-    """(table_name, metric, value) health counts for every loader."""
+    """(table_name, metric, value) health counts for every loader, one pass per table."""
 
-    def metric(df: DataFrame, table: str, name: str, value) -> DataFrame:
-        return df.agg(value.cast("bigint").alias("value")).select(
-            F.lit(table).alias("table_name"), F.lit(name).alias("metric"), "value"
-        )
+    def metrics(df: DataFrame, table: str, named: dict) -> DataFrame:
+        wide = df.agg(*[v.cast("bigint").alias(k) for k, v in named.items()])
+        pairs = [F.struct(F.lit(table).alias("table_name"), F.lit(k).alias("metric"), F.col(k).alias("value"))
+                 for k in named]
+        return wide.select(F.explode(F.array(*pairs)).alias("m")).select("m.*")
 
     rows = F.count(F.lit(1))
-    distinct_zip = F.count_distinct("zip") + F.max(F.col("zip").isNull().cast("int"))
+    # Distinct ZIPs with NULL counted as one value of its own.
+    distinct_zip = F.count_distinct("zip") + F.coalesce(F.max(F.col("zip").isNull().cast("int")), F.lit(0))
     parts = [
-        metric(incidents, "incidents", "rows", rows),
-        metric(income, "income", "rows", rows),
-        metric(income, "income", "null_income", F.count_if(F.col("income").isNull())),
-        metric(stations, "stations", "rows", rows),
-        metric(blocks, "blocks", "rows", rows),
-        metric(blocks, "blocks", "distinct_zip", F.coalesce(distinct_zip, F.lit(0))),
+        metrics(incidents, "incidents", {"rows": rows}),
+        metrics(income, "income", {"rows": rows, "null_income": F.count_if(F.col("income").isNull())}),
+        metrics(stations, "stations", {"rows": rows}),
+        metrics(blocks, "blocks", {"rows": rows, "distinct_zip": distinct_zip}),
     ]
     out = parts[0]
     for p in parts[1:]:
