@@ -6,8 +6,6 @@ summaries are shuffled.  Results come back as long tables (one row per
 column or value) via ``unpivot``.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 
@@ -34,34 +32,29 @@ def smallest_distinct_values(df: DataFrame, columns: list[str] | None = None, n:
     """The n smallest distinct non-NULL values of each column, in the column's own order.
 
     Pass i finds, for every column at once, the least value greater than the
-    one found in pass i-1: n global aggregations, each a single scan with
-    partial aggregates and a one-row result, instead of a shuffle of every
-    distinct value.  Columns: column_name, position (1..n), value (as text).
+    one found in pass i-1: one scan with partial aggregates and a one-row
+    result per pass, instead of a shuffle of every distinct value.  The
+    values found (one per column) feed the next pass as literals, so each
+    pass reads the table once.  Columns: column_name, position (1..n),
+    value (as text).
     """
     columns = columns or df.columns
-    found: list[DataFrame] = []
-    prev: DataFrame | None = None
+    spark = df.sparkSession
+    rows = []
+    prev = None
     for pos in range(1, n + 1):
         if prev is None:
-            src = df
-            aggs = [F.min(F.col(c)).alias(f"v__{c}") for c in columns]
+            aggs = [F.min(F.col(c)).alias(c) for c in columns]
         else:
-            src = df.crossJoin(F.broadcast(prev.select([F.col(f"v__{c}").alias(f"p__{c}") for c in columns])))
-            aggs = [F.min(F.when(F.col(c) > F.col(f"p__{c}"), F.col(c))).alias(f"v__{c}") for c in columns]
-        cur = src.agg(*aggs)
-        found.append(cur.select(F.lit(pos).alias("position"), *[F.col(f"v__{c}") for c in columns]))
-        prev = cur
-    rows = reduce(DataFrame.unionByName, found)
-    pairs = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"v__{c}").cast("string").alias("value"))
-        for c in columns
-    ]
-    long = rows.select("position", F.explode(F.array(*pairs)).alias("p"))
-    return long.select(
-        F.col("p.column_name").alias("column_name"),
-        F.col("position").cast("int").alias("position"),
-        F.col("p.value").alias("value"),
-    ).where(F.col("value").isNotNull())
+            aggs = [
+                F.min(F.when(F.col(c) > F.lit(prev[c]), F.col(c))).alias(c) if prev[c] is not None
+                else F.lit(None).cast(dict(df.dtypes)[c]).alias(c)
+                for c in columns
+            ]
+        prev = df.agg(*aggs).first().asDict()
+        rows += [(c, pos, None if prev[c] is None else str(prev[c])) for c in columns]
+    schema = "column_name string, position int, value string"
+    return spark.createDataFrame([r for r in rows if r[2] is not None], schema)
 
 
 def value_frequencies(df: DataFrame, column: str) -> DataFrame:

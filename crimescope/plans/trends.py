@@ -77,17 +77,24 @@ def arrest_share_by_area(raw: DataFrame) -> DataFrame:
 
 def area_month_trend(spark: SparkSession, incidents: DataFrame) -> DataFrame:
     """Monthly counts per area from its first to its last month, zero-filled,
-    with the change from the previous month (NULL for the first)."""
+    with the change from the previous month (NULL for the first).
+
+    One scan: counts per (area, month) are gathered per area into a map of
+    at most one entry per calendar month, which fills the gaps.
+    """
     ym = F.col("year") * 12 + F.col("month") - 1
     counts = (
         incidents.where(F.col("year").isNotNull())
         .groupBy("area", ym.alias("ym"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    spans = counts.groupBy("area").agg(F.min("ym").alias("lo"), F.max("ym").alias("hi"))
-    months = spans.select("area", F.explode(F.sequence("lo", "hi")).alias("ym"))
-    filled = months.join(counts, ["area", "ym"], "left").select(
-        "area", "ym", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
+    per_area = counts.groupBy("area").agg(
+        F.min("ym").alias("lo"),
+        F.max("ym").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("ym", "n"))).alias("by_month"),
+    )
+    filled = per_area.select("area", "by_month", F.explode(F.sequence("lo", "hi")).alias("ym")).select(
+        "area", "ym", F.coalesce(F.element_at("by_month", F.col("ym")), F.lit(0)).cast("bigint").alias("n")
     )
     w = Window.partitionBy("area").orderBy("ym")
     return filled.select(
