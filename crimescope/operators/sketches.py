@@ -11,6 +11,8 @@
 
 from pyspark.sql import DataFrame, functions as F
 
+from crimescope.session import ensure_checkpoint_dir
+
 
 def approx_distinct(df: DataFrame, keys: list[str], column: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ``column`` values per ``keys`` group (``distinct_records``)."""
@@ -56,7 +58,10 @@ def misra_gries(df: DataFrame, column: str, k: int = 999) -> DataFrame:
     summaries = df.select(F.col(column).cast("string").alias("v")).mapInPandas(
         summarize, "value string, n long, rows long"
     )
-    totals = summaries.groupBy("value").agg(F.sum("n").alias("n_est"), F.sum("rows").alias("rows"))
+    # The merged summaries are small; checkpointing them keeps the data to
+    # a single read while both the counts and the row total come from them.
+    ensure_checkpoint_dir(df.sparkSession)
+    totals = summaries.groupBy("value").agg(F.sum("n").alias("n_est"), F.sum("rows").alias("rows")).checkpoint()
     n_rows = totals.where(F.col("value").isNull()).select(F.col("rows").alias("total_rows"))
     return (
         totals.where(F.col("value").isNotNull())

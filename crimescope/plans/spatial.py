@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from crimescope.functions.geo import usable_point
 from crimescope.operators.partitioning import spread
 from crimescope.operators.polygons import block_polygons, locate_points
+from crimescope.session import ensure_checkpoint_dir
 
 
 def zip_incident_rate(incidents: DataFrame, features: DataFrame, income: DataFrame) -> DataFrame:
@@ -21,7 +22,10 @@ def zip_incident_rate(incidents: DataFrame, features: DataFrame, income: DataFra
     NULL when the population is not positive.  ``features`` are the GeoJSON
     feature lines (see ``sources.blocks.feature_lines``).
     """
-    polygons = block_polygons(features)
+    # Parsed once and kept in the shared checkpoint folder: both the point
+    # location and the population sums read the polygons.
+    ensure_checkpoint_dir(features.sparkSession)
+    polygons = block_polygons(features).checkpoint()
     points = spread(
         incidents.where(usable_point("lat", "lon")).select("lat", "lon").withColumn(
             "point_id", F.monotonically_increasing_id()
