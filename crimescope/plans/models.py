@@ -41,8 +41,13 @@ def _category(name: str):
     return F.when(c.isNotNull() & (c != ""), c).otherwise(F.lit("?"))
 
 
-def arrest_features(incidents: DataFrame) -> DataFrame:
-    """Label and raw features per incident for the arrest model."""
+def arrest_features(incidents: DataFrame, test_share: float = 0.2) -> DataFrame:
+    """Label and raw features per incident for the arrest model.
+
+    Every row is used: ``held_out`` marks the evaluation rows, chosen by a
+    hash of the record number falling in the first ``test_share`` of its
+    range, so all versions of a record land on the same side.
+    """
     age = whole_int("vict_age")
     return incidents.select(
         "dr_no",
@@ -56,7 +61,9 @@ def arrest_features(incidents: DataFrame) -> DataFrame:
         _category("vict_descent").alias("descent_f"),
         _category("part_1_2").alias("part_f"),
         F.col("weapon_used_cd").isNotNull().cast("double").alias("weapon"),
-        (F.pmod(F.xxhash64("dr_no"), F.lit(5)) == 0).alias("held_out"),
+        ((F.xxhash64("dr_no").bitwiseAND(F.lit(0x7FFFFFFF)) / F.lit(float(1 << 31))) < F.lit(test_share)).alias(
+            "held_out"
+        ),
     )
 
 
