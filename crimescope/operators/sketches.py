@@ -62,12 +62,10 @@ def misra_gries(df: DataFrame, column: str, k: int = 999) -> DataFrame:
     # a single read while both the counts and the row total come from them.
     ensure_checkpoint_dir(df.sparkSession)
     totals = summaries.groupBy("value").agg(F.sum("n").alias("n_est"), F.sum("rows").alias("rows")).checkpoint()
-    n_rows = totals.where(F.col("value").isNull()).select(F.col("rows").alias("total_rows"))
-    return (
-        totals.where(F.col("value").isNotNull())
-        .drop("rows")
-        .crossJoin(F.broadcast(n_rows))
-        .select("value", F.col("n_est").cast("double").alias("n_est"), F.col("total_rows").alias("rows"))
+    total_row = totals.where(F.col("value").isNull()).select("rows").first()
+    total_rows = int(total_row[0]) if total_row and total_row[0] is not None else 0
+    return totals.where(F.col("value").isNotNull()).select(
+        "value", F.col("n_est").cast("double").alias("n_est"), F.lit(total_rows).cast("bigint").alias("rows")
     )
 
 
