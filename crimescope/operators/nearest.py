@@ -24,8 +24,11 @@ Where the station array comes from is the plan choice:
 
 * Inline (no strategy requested, station table under ``MAX_INLINE_STATIONS``
   rows): the stations are read once on the driver behind that row check and
-  become a literal array, which constant folding turns into literals inside
-  one projection of the scan's stage.
+  their coordinates become literals in the projections of the scan's stage
+  (the expressions are written as SQL text, so building them costs a few
+  calls).  With many stations the stage's generated method exceeds the size
+  HotSpot compiles; ``spark.sql.codegen.hugeMethodLimit=8000`` lets Spark
+  split it instead.
 * Joined (a strategy requested): the array is built as one row by Spark and
   paired with the points by the requested strategy -- ``broadcast`` plans a
   broadcast nested loop join, ``shuffle_replicate_nl`` a cartesian product
@@ -34,7 +37,7 @@ Where the station array comes from is the plan choice:
   over a grid of station cells (see ``operators.grid_nearest``), so the work
   per point stays small however many stations there are.
 
-Neither plan groups by point or shuffles point-station pairs.
+No plan groups by point or shuffles point-station pairs.
 """
 
 import math
