@@ -37,7 +37,9 @@ Where the station array comes from is the plan choice:
   over a grid of station cells (see ``operators.grid_nearest``), so the work
   per point stays small however many stations there are.
 
-No plan groups by point or shuffles point-station pairs.
+The inline and joined plans neither group by point nor shuffle
+point-station pairs; the grid plan groups only each point's candidates from
+nearby cells.
 """
 
 import math
