@@ -2,6 +2,7 @@
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -56,10 +57,14 @@ def epoch_writer(out: str):
 
 
 def _epochs(spark: SparkSession, out: str) -> DataFrame | None:
+    """Rows of one attempt per epoch, or None before the first batch is written."""
     try:
         df = spark.read.parquet(out)
-    except Exception:
-        return None
+    except AnalysisException as e:
+        # No batch written yet: the folder is missing or holds no data files.
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
     last_attempt = df.groupBy(EPOCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
     return df.join(last_attempt, [EPOCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
