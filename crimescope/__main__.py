@@ -12,7 +12,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from crimescope import jobs
 
@@ -23,6 +23,7 @@ def _reports() -> dict:
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if not name.startswith("_") and fn.__module__ == jobs.__name__
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
+        and inspect.signature(fn).return_annotation is DataFrame
     }
 
 

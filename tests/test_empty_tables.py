@@ -1,17 +1,12 @@
 """Every job runs on tables with no rows and keeps its schema."""
 
-import inspect
-
 import pytest
 
-from crimescope import jobs, sources
+from crimescope import sources
+from crimescope.__main__ import _reports
 
 TABLES = [sources.INCIDENTS, sources.BLOCKS, sources.INCOMES, sources.STATIONS]
-JOBS = [
-    fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if not name.startswith("_") and fn.__module__ == jobs.__name__ and name != "typed_copy"
-    and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
-]
+JOBS = sorted(_reports().values(), key=lambda f: f.__name__)
 # The model needs rows of both classes to fit; with none it raises.
 NEEDS_ROWS = {"arrest_outcome_model"}
 
