@@ -125,19 +125,24 @@ def late_window_counts(spark: SparkSession, landing: str, out: str, checkpoint:
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Daily incident counts per area by occurrence day, closed by a watermark.
 
-    A day is written once the latest occurrence seen is ``lateness`` past it;
-    rows for a day that is already closed are dropped.  Output columns:
-    area, day, n.
+    A day is written once the end of the latest occurrence day seen is
+    ``lateness`` past the end of that day; rows for a day that is already
+    closed are dropped.  Days are calendar dates, whatever the session's
+    time zone.  Output columns: area, day, n.
     """
     typed = type_incidents(incident_stream(spark, landing, max_files_per_trigger))
+    # Each occurrence is a whole day, so the day's end is its event time and
+    # the grouping key: the day closes once the watermark passes its end.  No
+    # window boundaries are involved, which would follow UTC rather than the
+    # session's time zone.
     events = typed.where(F.col("date_occ").isNotNull()).select(
-        F.col("area"), F.col("date_occ").cast("timestamp").alias("occurred")
+        F.col("area"), F.col("date_occ").alias("day"), F.date_add("date_occ", 1).cast("timestamp").alias("day_end")
     )
     counts = (
-        events.withWatermark("occurred", lateness)
-        .groupBy("area", F.window("occurred", "1 day").alias("w"))
+        events.withWatermark("day_end", lateness)
+        .groupBy("area", "day_end", "day")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("area", F.col("w.start").cast("date").alias("day"), "n")
+        .select("area", "day", "n")
     )
     writer = counts.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out)
     return run(writer.outputMode("append"), available_now)

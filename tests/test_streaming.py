@@ -71,7 +71,8 @@ def test_stream_dedup(spark, raw_rows, odd_dir, tmp_path):
     assert_same_rows([tuple(r) for r in spark.read.parquet(out).collect()], [tuple(r) for r in want])
 
 
-def test_stream_late_windows_drop_late_rows(spark, tmp_path):
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Tokyo"])
+def test_stream_late_windows_drop_late_rows(spark, tmp_path, zone):
     cols = sources.RAW_INCIDENT_COLUMNS
     # Made-up rows: three arrivals; the last brings a row for a day already closed.
     def row(day, area="A"):
@@ -81,6 +82,7 @@ def test_stream_late_windows_drop_late_rows(spark, tmp_path):
 
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
+    spark.conf.set("spark.sql.session.timeZone", zone)
     waves = [[row(1), row(1), row(2, "B")], [row(20)], [row(1), row(25)]]
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     for i, wave in enumerate(waves):
@@ -88,5 +90,7 @@ def test_stream_late_windows_drop_late_rows(spark, tmp_path):
         pq.write_table(pa.Table.from_pylist(wave, schema=schema), f"{landing}/w{i}.parquet")
         stream.late_window_counts(spark, landing, out, ck, "5 days", 1)
     got = sorted((r["area"], r["day"].day, r["n"]) for r in spark.read.parquet(out).collect())
-    # Days 1 and 2 close when day 20 arrives; the late day-1 row is dropped.
-    assert got == [("A", 1, 2), ("B", 2, 1)]
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Days 1 and 2 close when day 20 arrives, so the late day-1 row is dropped;
+    # day 20 closes when day 25 arrives (its end is five days past day 20's end).
+    assert got == [("A", 1, 2), ("A", 20, 1), ("B", 2, 1)]
