@@ -56,6 +56,9 @@ MAX_INLINE_STATIONS = 64
 MAX_ARRAY_STATIONS = 1_000_000
 # Relative margin on the least squared chord that makes a station a candidate.
 CHORD_MARGIN = 1e-9
+# Absolute margin on the largest dot product of unit vectors that makes a
+# station a candidate (rounding error of a dot product is about 1e-16).
+DOT_MARGIN = 1e-12
 
 _STATION_FIELDS = ("division", "lat", "lon", "x", "y", "z")
 
@@ -108,7 +111,9 @@ def _assign(df: DataFrame, stations: Column, n: int | None, lat: str, lon: str,
     """
     p_lat, p_lon = F.col(lat), F.col(lon)
     vec = _unit_vector(p_lat, p_lon)
-    df = df.select("*", *[e.alias(f"_p{c}") for c, e in zip("xyz", vec)])
+    # Points carry usable coordinates; declaring the vector non-NULL keeps
+    # the generated code free of NULL checks, and so small.
+    df = df.select("*", *[F.coalesce(e, F.lit(0.0)).alias(f"_p{c}") for c, e in zip("xyz", vec)])
     px, py, pz = F.col("_px"), F.col("_py"), F.col("_pz")
     helpers = ["_px", "_py", "_pz", "_lim", "_res"]
     if n is None:
@@ -118,20 +123,26 @@ def _assign(df: DataFrame, stations: Column, n: int | None, lat: str, lon: str,
     else:
         chords = [f"_c{i}" for i in range(n)]
         helpers += chords + ["_k", "_i"]
+        # Stations are ranked by the dot product of unit vectors, written as
+        # plain SQL text (one call per column): the largest dot product is the
+        # nearest station, since the squared chord is 2 - 2 x dot.
         if literals is not None:
-            # Plain SQL text: one call per column instead of one per operator.
             terms = [
-                F.expr(" + ".join(f"(_p{c} - {sql_double(v)}) * (_p{c} - {sql_double(v)})" for c, v in zip("xyz", xyz)))
+                F.expr(f"_px * {sql_double(x)} + _py * {sql_double(y)} + _pz * {sql_double(z)}")
                 for *_, x, y, z in literals
-                for xyz in [(x, y, z)]
             ]
         else:
-            terms = [_chord(px, py, pz, F.element_at(stations, i + 1)) for i in range(n)]
+            terms = [
+                F.expr(" + ".join(f"_p{c} * element_at(stations, {i + 1}).{c}" for c in "xyz")) for i in range(n)
+            ]
         df = df.select("*", *[t.alias(c) for t, c in zip(terms, chords)])
-        cmin = f"least({', '.join(chords)})" if n > 1 else chords[0]
-        df = df.select("*", F.expr(f"{cmin} * {sql_double(1.0 + CHORD_MARGIN)} + 1e-300").alias("_lim"))
-        k = " + ".join(f"CASE WHEN {c} <= _lim THEN 1 ELSE 0 END" for c in chords)
-        first = "CASE " + " ".join(f"WHEN {c} <= _lim THEN {i + 1}" for i, c in enumerate(chords)) + " END"
+        dmax = f"greatest({', '.join(chords)})" if n > 1 else chords[0]
+        df = df.select("*", F.expr(f"{dmax} - {sql_double(DOT_MARGIN)}").alias("_dlim"))
+        # The same bound as a squared chord, for the exact check of near-ties.
+        df = df.select("*", F.expr(f"(2.0D - 2.0D * _dlim) * {sql_double(1.0 + CHORD_MARGIN)} + 1e-300").alias("_lim"))
+        helpers += ["_dlim"]
+        k = " + ".join(f"CASE WHEN {c} >= _dlim THEN 1 ELSE 0 END" for c in chords)
+        first = "CASE " + " ".join(f"WHEN {c} >= _dlim THEN {i + 1}" for i, c in enumerate(chords)) + " END"
         df = df.select("*", F.expr(k).alias("_k"), F.expr(first).alias("_i"))
         if literals is not None:
             names = "array(" + ", ".join(_sql_string(r[0]) for r in literals) + ")"

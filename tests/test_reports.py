@@ -185,3 +185,13 @@ def test_nearest_matches_brute_force(spark, mid_dir):
     for strategy in (None, "broadcast", "shuffle_replicate_nl"):
         got = {(r[0], r[1], round(r[2], 9)) for r in stations.nearest_station(inc, st, strategy).collect()}
         assert got == want
+
+
+@pytest.mark.parametrize("strategy", [None, "broadcast", "shuffle_replicate_nl"])
+def test_equal_distances_in_opposite_directions(spark, strategy):
+    # Two stations exactly as far east as west of the points (the offsets are
+    # exact in binary, so the distances are equal): the smaller name wins.
+    st = spark.createDataFrame([("WEST", 34.0, -118.5), ("EAST", 34.0, -118.0), ("FAR", 35.0, -118.25)], STATIONS)
+    pts = spark.createDataFrame([(1, 34.0, -118.25), (2, 34.0, -118.25), (3, 34.0, -118.4)], POINTS)
+    got = [(r["dr_no"], r["division"]) for r in stations.nearest_station(pts, st, strategy).orderBy("dr_no").collect()]
+    assert got == [(1, "EAST"), (2, "EAST"), (3, "WEST")]
