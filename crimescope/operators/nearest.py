@@ -132,9 +132,7 @@ def _assign(df: DataFrame, stations: Column, n: int | None, lat: str, lon: str,
                 for *_, x, y, z in literals
             ]
         else:
-            terms = [
-                F.expr(" + ".join(f"_p{c} * element_at(stations, {i + 1}).{c}" for c in "xyz")) for i in range(n)
-            ]
+            terms = [F.expr(" + ".join(f"_p{c} * {c}s[{i}]" for c in "xyz")) for i in range(n)]
         df = df.select("*", *[t.alias(c) for t, c in zip(terms, chords)])
         dmax = f"greatest({', '.join(chords)})" if n > 1 else chords[0]
         df = df.select("*", F.expr(f"{dmax} - {sql_double(DOT_MARGIN)}").alias("_dlim"))
@@ -171,11 +169,20 @@ def _station_struct(name, lat, lon, x, y, z) -> Column:
 
 
 def station_array(stations: DataFrame) -> DataFrame:
-    """One row holding every usable station in ``stations``, sorted by name."""
+    """One row holding every usable station, sorted by name.
+
+    ``stations`` is the array of structs; ``xs``, ``ys`` and ``zs`` hold the
+    unit vectors again as NULL-free double arrays in the same order, which
+    keeps the per-point ranking code free of NULL checks.
+    """
     s = usable_stations(stations)
     x, y, z = _unit_vector(F.col("lat"), F.col("lon"))
     row = _station_struct(F.col("division"), F.col("lat"), F.col("lon"), x, y, z)
-    return s.select(row.alias("s")).agg(F.array_sort(F.collect_list("s")).alias("stations"))
+    sorted_row = s.select(row.alias("s")).agg(F.array_sort(F.collect_list("s")).alias("stations"))
+    def field(name):
+        return lambda e: F.coalesce(e[name], F.lit(0.0))
+
+    return sorted_row.select("stations", *[F.transform("stations", field(c)).alias(f"{c}s") for c in "xyz"])
 
 
 def _literals(rows: list[tuple]) -> list[tuple]:
@@ -249,7 +256,7 @@ def assign_nearest(
         arr = F.broadcast(arr)
     paired = points.crossJoin(arr)
     out = _assign(paired, F.col("stations"), n if n <= max_inline else None, lat, lon)
-    return out.drop("stations")
+    return out.drop("stations", "xs", "ys", "zs")
 
 
 def all_station_distances(
