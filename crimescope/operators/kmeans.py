@@ -52,7 +52,11 @@ def lloyd(points: DataFrame, centres: list[tuple[int, float, float]], rounds: in
     spark = points.sparkSession
     if not centres:
         return spark.createDataFrame([], "id int, lat double, lon double, n bigint")
-    pts = points.select("lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
+    # Declared non-NULL (the points are placed) so the generated distance code
+    # carries no NULL checks and stays small enough for the JIT.
+    pts = points.select(
+        F.coalesce("lat", F.lit(0.0)).alias("lat"), F.coalesce("lon", F.lit(0.0)).alias("lon")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         current = {cid: (lat, lon) for cid, lat, lon in centres}
         for _ in range(rounds):
