@@ -8,11 +8,12 @@ coordinate are never chosen.
 The stations become one array of structs sorted by name, holding each
 station's unit vector.  For every point:
 
-1. the squared chord to each station is computed with plain arithmetic (it
-   rises with great-circle distance, so it ranks the stations);
-2. stations within a relative 1e-9 of the least chord are candidates -- far
-   wider than any rounding difference between the chord and the haversine
-   formula;
+1. the dot product of the point's and each station's unit vector is
+   computed with plain arithmetic (the squared chord is 2 - 2 x dot, and the
+   chord rises with great-circle distance, so it ranks the stations);
+2. stations within 1e-12 of the largest dot product are candidates -- far
+   wider than any rounding difference between this ranking and the
+   haversine formula;
 3. with a single candidate (nearly always) the exact haversine distance is
    computed once, for it; with several, each candidate's haversine distance
    is compared and equal distances go to the first, i.e. smallest, name.
@@ -26,9 +27,8 @@ Where the station array comes from is the plan choice:
   rows): the stations are read once on the driver behind that row check and
   their coordinates become literals in the projections of the scan's stage
   (the expressions are written as SQL text, so building them costs a few
-  calls).  With many stations the stage's generated method exceeds the size
-  HotSpot compiles; ``spark.sql.codegen.hugeMethodLimit=8000`` lets Spark
-  split it instead.
+  calls).  Stations are ranked by a NULL-free dot product, which keeps the
+  stage's generated code small enough for the JIT.
 * Joined (a strategy requested): the array is built as one row by Spark and
   paired with the points by the requested strategy -- ``broadcast`` plans a
   broadcast nested loop join, ``shuffle_replicate_nl`` a cartesian product
