@@ -71,3 +71,13 @@ def test_haversine_known_distances(spark):
     got = [r[0] for r in df.select(haversine_km("a", "b", "c", "d")).collect()]
     assert abs(got[0] - 111.19) < 0.5
     assert abs(got[1]) < 1e-9
+
+
+def test_part_of_day_sql_function(spark):
+    from crimescope.functions import register_part_of_day
+
+    register_part_of_day(spark)
+    got = spark.sql(
+        "SELECT part_of_day(t) FROM VALUES (700), (1300), (1800), (2400), (CAST(NULL AS INT)) AS v(t)"
+    ).collect()
+    assert [r[0] for r in got] == ["Morning", "Afternoon", "Evening", "Night", None]
