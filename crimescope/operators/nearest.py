@@ -132,7 +132,7 @@ def _assign(df: DataFrame, stations: Column, n: int | None, lat: str, lon: str,
                 for *_, x, y, z in literals
             ]
         else:
-            terms = [F.expr(" + ".join(f"_p{c} * {c}s[{i}]" for c in "xyz")) for i in range(n)]
+            terms = [F.expr(" + ".join(f"_p{c} * _s{c}{i}" for c in "xyz")) for i in range(n)]
         df = df.select("*", *[t.alias(c) for t, c in zip(terms, chords)])
         dmax = f"greatest({', '.join(chords)})" if n > 1 else chords[0]
         df = df.select("*", F.expr(f"{dmax} - {sql_double(DOT_MARGIN)}").alias("_dlim"))
@@ -251,12 +251,23 @@ def assign_nearest(
             f"more than {MAX_ARRAY_STATIONS} usable stations: too many for one array row; "
             "run without a strategy to use the grid search"
         )
-    arr = with_strategy(station_array(stations), s)
+    unrolled = n <= max_inline
+    side = station_array(stations)
+    scalars = []
+    if unrolled:
+        # On the one station row, each station's unit vector as plain NULL-free
+        # columns, so the per-point ranking reads columns, not array slots.
+        scalars = [f"_s{c}{i}" for i in range(n) for c in "xyz"]
+        side = side.select(
+            "stations",
+            *[F.coalesce(F.col(f"{c}s")[i], F.lit(0.0)).alias(f"_s{c}{i}") for i in range(n) for c in "xyz"],
+        )
+    arr = with_strategy(side, s)
     if s is None:
         arr = F.broadcast(arr)
     paired = points.crossJoin(arr)
-    out = _assign(paired, F.col("stations"), n if n <= max_inline else None, lat, lon)
-    return out.drop("stations", "xs", "ys", "zs")
+    out = _assign(paired, F.col("stations"), n if unrolled else None, lat, lon)
+    return out.drop("stations", "xs", "ys", "zs", *scalars)
 
 
 def all_station_distances(
