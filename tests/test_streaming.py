@@ -60,8 +60,8 @@ def test_stream_monthly_counts(spark, raw_rows, odd_dir, tmp_path):
 
 def test_stream_station_load(spark, raw_rows, odd_dir, tmp_path):
     st = sources.load_stations(spark, odd_dir)
-    out = _two_waves(tmp_path, raw_rows, lambda l, o, c: stream.station_load(spark, l, st, o, c, 1))
-    want = stations.station_load(sources.load_incidents(spark, odd_dir), st).collect()
+    out = _two_waves(tmp_path, small_rows, lambda l, o, c: stream.station_load(spark, l, st, o, c, 1))
+    want = stations.station_load(sources.load_incidents(spark, small_dir), st).collect()
     assert_same_rows([tuple(r) for r in stream.station_load_result(spark, out).collect()], [tuple(r) for r in want])
 
 
@@ -94,3 +94,18 @@ def test_stream_late_windows_drop_late_rows(spark, tmp_path, zone):
     # Days 1 and 2 close when day 20 arrives, so the late day-1 row is dropped;
     # day 20 closes when day 25 arrives (its end is five days past day 20's end).
     assert got == [("A", 1, 2), ("A", 20, 1), ("B", 2, 1)]
+
+
+def test_stream_station_load_with_many_stations(spark, small_dir, tmp_path):
+    import numpy as np
+
+    small_rows = pq.read_table(f"{small_dir}/{sources.INCIDENTS}.parquet")
+    # Made-up stations, more than are inlined, so the stream pairs with the station row.
+    rng = np.random.default_rng(2)
+    st = spark.createDataFrame(
+        [(f"S{i:03d}", float(rng.uniform(33.6, 34.4)), float(rng.uniform(-118.7, -118.1))) for i in range(90)],
+        "division string, lat double, lon double",
+    )
+    out = _two_waves(tmp_path, small_rows, lambda l, o, c: stream.station_load(spark, l, st, o, c, 1))
+    want = stations.station_load(sources.load_incidents(spark, small_dir), st).collect()
+    assert_same_rows([tuple(r) for r in stream.station_load_result(spark, out).collect()], [tuple(r) for r in want])
