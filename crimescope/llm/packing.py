@@ -26,7 +26,7 @@ from crimescope.llm.words import blocks
 WINDOW = 2048
 END_ID = 1
 PAD_ID = 0
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 21
 
 
 class Room:

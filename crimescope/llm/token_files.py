@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from crimescope.llm.files import locate, new_file, settle
-from crimescope.llm.tokens import encoder, vocabulary_path
+from crimescope.llm.tokens import encoder, from_binary, vocabulary_path
 from crimescope.llm.words import blocks
 from crimescope.session import new_work_dir
 
@@ -85,12 +85,13 @@ def id_type(vocabulary: str) -> np.dtype:
 
 def count_ids(tokens: DataFrame, vocabulary: str) -> np.ndarray:
     """How often each id occurs; as long as the vocabulary, whatever the corpus."""
+    kind = id_type(vocabulary)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(encoder(vocabulary).vocabulary, np.int64)
         for batch in batches:
-            for row in range(0, len(batch), 1024):
-                ids = np.frombuffer(b"".join(batch.column(0).slice(row, 1024).to_pylist()), id_type(vocabulary))
+            for start, stop in blocks(batch.column(0)):
+                ids, _ = from_binary(batch.column(0).slice(start, stop - start), kind)
                 total += np.bincount(ids, minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
@@ -166,9 +167,8 @@ def write_files(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
 
         def flush() -> None:
             nonlocal waiting, size
-            keys, raw = pa.concat_arrays([w[0] for w in waiting]), [b for w in waiting for b in w[1]]
-            sizes = np.fromiter(map(len, raw), np.int64, len(raw)) // kind.itemsize
-            writer.add(keys, sizes, rank[np.frombuffer(b"".join(raw), kind)])
+            keys, ids, sizes = zip(*waiting, strict=True)
+            writer.add(pa.concat_arrays(keys), np.concatenate(sizes), rank[np.concatenate(ids)])
             waiting, size = [], 0
 
         def row() -> pa.RecordBatch:
@@ -179,8 +179,8 @@ def write_files(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
             for start, stop in blocks(batch.column(1), limit=BLOCK_IDS * kind.itemsize):
                 writer = writer or Writer(new_file(f"{folder}/files", ".ids"), by_rank)
                 part = batch.slice(start, stop - start)
-                waiting.append((part.column(0), part.column(1).to_pylist()))
-                size += sum(map(len, waiting[-1][1])) // kind.itemsize
+                waiting.append((part.column(0), *from_binary(part.column(1), kind)))
+                size += len(waiting[-1][1])
                 if size >= BLOCK_IDS:
                     flush()
                 if writer.tokens >= FILE_IDS:

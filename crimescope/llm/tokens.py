@@ -8,6 +8,7 @@ are those of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from crimescope.llm.words import Texts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a task keeps before it starts afresh.
-MEMO_WORDS = 1 << 20
+MEMO_WORDS = 1 << 21
 
 
 def vocabulary_path(name: str = WORD_VOCABULARY, folder: str | None = None) -> str:
@@ -32,6 +33,14 @@ def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return flat[np.repeat(shift, sizes) + np.arange(int(sizes.sum()))]
 
 
+def from_binary(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids stored in a binary column without nulls, as one array, and the number in each row."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    raw = column.buffers()[2]
+    ids = np.frombuffer(raw, kind) if raw is not None and raw.size else np.zeros(0, kind)
+    return ids[offsets[0] // kind.itemsize : offsets[-1] // kind.itemsize], np.diff(offsets).astype(np.int64) // kind.itemsize
+
+
 class Encoder:
     """Encodes Arrow columns of texts with one tokenizer file."""
 
@@ -54,7 +63,7 @@ class Encoder:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.flat = np.concatenate([self.flat, np.fromiter((i for one in ids for i in one), np.uint32, int(sizes.sum()))])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
         self.known = self.known.append(pd.Index(prints))
 
     def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +75,8 @@ class Encoder:
                 self._forget()
             new = np.flatnonzero(self.known.get_indexer(prints) < 0)
             if len(new):
-                _, first = np.unique(codes, return_index=True)
+                # Codes count up in the order of first occurrence.
+                first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
                 raw = texts.data.tobytes()
                 self._learn(prints[new], [raw[texts.starts[i] : texts.ends[i]].decode() for i in first[new]])
             place = self.known.get_indexer(prints)[codes]
@@ -76,7 +86,7 @@ class Encoder:
         else:
             found = self._ids([t or "" for t in column.to_pylist()])
             counts = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.fromiter((i for one in found for i in one), np.uint32, int(counts.sum()))
+            ids = np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))
         bounds = np.concatenate([[0], np.cumsum(counts + 1)])
         ended = np.full(bounds[-1], end, np.uint32)
         ended[np.arange(len(ids)) + np.repeat(np.arange(len(counts)), counts)] = ids
