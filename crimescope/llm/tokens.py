@@ -7,6 +7,7 @@ are those of ``Tokenizer.encode(text, add_special_tokens=False)``.
 """
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -18,8 +19,8 @@ from tokenizers import Tokenizer
 from crimescope.llm.words import Texts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids a task keeps before it starts afresh.
-MEMO_WORDS = 1 << 21
+#: Strings whose ids a task keeps before it starts afresh.
+MEMO_STRINGS = 1 << 21
 
 
 def vocabulary_path(name: str = WORD_VOCABULARY, folder: str | None = None) -> str:
@@ -41,47 +42,58 @@ def from_binary(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarra
     return ids[offsets[0] // kind.itemsize : offsets[-1] // kind.itemsize], np.diff(offsets).astype(np.int64) // kind.itemsize
 
 
-class Encoder:
-    """Encodes Arrow columns of texts with one tokenizer file."""
+class Memo:
+    """The ids of strings seen before, found by fingerprint."""
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.vocabulary = self.tokenizer.get_vocab_size()
-        self.by_word = self._ids(["a b", " \t\r\n"]) == [sum(self._ids(["a", "b"]), []), []]
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+        self.encode = encode
         self._forget()
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def _forget(self) -> None:
         self.known = pd.Index(np.zeros(0, np.uint64))
         self.sizes = self.starts = np.zeros(0, np.int64)
         self.flat = np.zeros(0, np.uint32)
 
-    def _learn(self, prints: np.ndarray, words: list[str]) -> None:
-        ids = self._ids(words)
+    def _learn(self, prints: np.ndarray, strings: list[str]) -> None:
+        ids = self.encode(strings)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
         self.known = self.known.append(pd.Index(prints))
 
+    def look_up(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the byte ranges starts..ends of ``texts``, one after another, and their number in each."""
+        codes, prints = pd.factorize(texts.fingerprints(starts, ends))
+        if len(self.known) > MEMO_STRINGS:
+            self._forget()
+        new = np.flatnonzero(self.known.get_indexer(prints) < 0)
+        if len(new):
+            # Codes count up in the order of first occurrence.
+            first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[new]
+            raw = texts.data.tobytes()
+            self._learn(prints[new], [raw[starts[i] : ends[i]].decode() for i in first])
+        place = self.known.get_indexer(prints)[codes]
+        return gather(self.flat, self.starts[place], self.sizes[place]), self.sizes[place]
+
+
+class Encoder:
+    """Encodes Arrow columns of texts with one tokenizer file."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.vocabulary = self.tokenizer.get_vocab_size()
+        self.by_word = self._ids(["a b", " \t\r\n"]) == [sum(self._ids(["a", "b"]), []), []]
+        self.memo = Memo(self._ids)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and the bounds of the texts in them."""
         if self.by_word:
             texts = Texts(column)
-            codes, prints = pd.factorize(texts.word_prints())
-            if len(self.known) > MEMO_WORDS:
-                self._forget()
-            new = np.flatnonzero(self.known.get_indexer(prints) < 0)
-            if len(new):
-                # Codes count up in the order of first occurrence.
-                first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
-                raw = texts.data.tobytes()
-                self._learn(prints[new], [raw[texts.starts[i] : texts.ends[i]].decode() for i in first[new]])
-            place = self.known.get_indexer(prints)[codes]
-            sizes = self.sizes[place]
-            ids = gather(self.flat, self.starts[place], sizes)
+            ids, sizes = self.memo.look_up(texts, texts.starts, texts.ends)
             counts = np.diff(np.concatenate([[0], np.cumsum(sizes)])[texts.first])
         else:
             found = self._ids([t or "" for t in column.to_pylist()])
