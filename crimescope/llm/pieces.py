@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from crimescope.llm.tokens import Memo, gather, vocabulary_path
@@ -107,46 +107,44 @@ def pieces_of(path: str) -> Pieces:
     return Pieces(path)
 
 
-def _with_column(rows: DataFrame, source: str, into: StructField, made) -> DataFrame:
-    """``rows`` and one more column, which ``made`` computes from blocks of the column ``source``."""
-    names = [*rows.columns, into.name]
+def encode(docs: DataFrame, text: str = "text", into: str = "pieces", check: str | None = None, model: str | None = None) -> DataFrame:
+    """``docs`` with the piece ids of a text column and, if named, a column ``check``
+    that tells whether these ids spell the text again."""
+    path, names = model or vocabulary_path(PIECE_MODEL), [*docs.columns, into, *([check] if check else [])]
+    place = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pieces_of(path)
         for batch in batches:
-            values = batch.column(names.index(source))
-            for start, stop in blocks(values) if pa.types.is_string(values.type) or pa.types.is_large_string(values.type) else ((i, i + 1024) for i in range(0, len(batch), 1024)):
+            for start, stop in blocks(batch.column(place)):
                 part = batch.slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays([*part.columns, made(part.column(names.index(source)))], names)
+                ids, bounds = found.encode(part.column(place))
+                made = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))]
+                if check:
+                    made.append(pa.array([a == (b or "") for a, b in zip(found.decode(ids, bounds), part.column(place).to_pylist(), strict=True)], pa.bool_()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *made], names)
 
-    return rows.mapInArrow(run, StructType([*rows.schema, into]))
-
-
-def encode(docs: DataFrame, text: str = "text", into: str = "pieces", model: str | None = None) -> DataFrame:
-    """``docs`` with the piece ids of a text column."""
-    path = model or vocabulary_path(PIECE_MODEL)
-
-    def made(column: pa.Array) -> pa.Array:
-        ids, bounds = pieces_of(path).encode(column)
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
-
-    return _with_column(docs, text, StructField(into, ArrayType(IntegerType())), made)
+    added = [StructField(into, ArrayType(IntegerType())), *([StructField(check, BooleanType())] if check else [])]
+    return docs.mapInArrow(run, StructType([*docs.schema, *added]))
 
 
 def decode(docs: DataFrame, pieces: str = "pieces", into: str = "decoded", model: str | None = None) -> DataFrame:
     """``docs`` with the texts that a column of piece ids spells; null ids count as none."""
-    path = model or vocabulary_path(PIECE_MODEL)
+    path, names, place = model or vocabulary_path(PIECE_MODEL), [*docs.columns, into], docs.columns.index(pieces)
 
-    def made(column: pa.Array) -> pa.Array:
-        sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        ids = column.flatten().to_numpy(zero_copy_only=False)
-        return pa.array(pieces_of(path).decode(ids, np.concatenate([[0], np.cumsum(sizes)])), pa.string())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                part = batch.slice(start, 1024)
+                sizes = part.column(place).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                ids = part.column(place).flatten().to_numpy(zero_copy_only=False)
+                texts = pieces_of(path).decode(ids, np.concatenate([[0], np.cumsum(sizes)]))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names)
 
-    return _with_column(docs, pieces, StructField(into, StringType()), made)
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField(into, StringType())]))
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of every document, and whether they spell its text again."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    rows = decode(encode(docs))
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return rows.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", same.alias("round_trip"))
+    return encode(docs, check="round_trip").select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "round_trip")

@@ -21,6 +21,8 @@ from crimescope.llm.words import Texts
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Strings whose ids a task keeps before it starts afresh.
 MEMO_STRINGS = 1 << 21
+#: Strings given to a tokenizer at once, which bounds the memory for its answers.
+ENCODED_AT_ONCE = 1 << 14
 
 
 def vocabulary_path(name: str = WORD_VOCABULARY, folder: str | None = None) -> str:
@@ -51,15 +53,17 @@ class Memo:
 
     def _forget(self) -> None:
         self.known = pd.Index(np.zeros(0, np.uint64))
-        self.sizes = self.starts = np.zeros(0, np.int64)
+        self.sizes, self.starts = np.zeros(0, np.int32), np.zeros(0, np.int64)
         self.flat = np.zeros(0, np.uint32)
 
     def _learn(self, prints: np.ndarray, strings: list[str]) -> None:
-        ids = self.encode(strings)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
+        sizes, flat = [self.sizes], [self.flat]
+        for start in range(0, len(strings), ENCODED_AT_ONCE):
+            ids = self.encode(strings[start : start + ENCODED_AT_ONCE])
+            sizes.append(np.fromiter(map(len, ids), np.int32, len(ids)))
+            flat.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes[-1].sum())))
+        self.sizes, self.flat = np.concatenate(sizes), np.concatenate(flat)
+        self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
         self.known = self.known.append(pd.Index(prints))
 
     def look_up(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -143,7 +143,7 @@ def search(rows: DataFrame, is_query: Column, key: str = "vec_id", vector: str =
     entry_blocks, query_blocks = -(-most.n // ENTRY_BLOCK), max(1, -(-most.asking // QUERY_BLOCK))
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> GroupedData:
-        rows = df.withColumn(own, F.monotonically_increasing_id() % blocks)
+        rows = df.withColumn(own, (F.monotonically_increasing_id() % blocks).cast("int"))
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("entry_block", "query_block")
 
     def score(some: pa.Table, asked: pa.Table) -> pa.Table:

@@ -38,8 +38,12 @@ def test_recall_in_several_blocks(spark, data_root, monkeypatch):
     monkeypatch.setattr(vectors, "ENTRY_BLOCK", 700)
     monkeypatch.setattr(vectors, "QUERY_BLOCK", 30)
     monkeypatch.setattr(vectors, "LEAST", 20)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # blocks meet in different tasks
     table = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", "embedding")
-    found = answers(vectors.search(table, F.col("vec_id") % 20 == 0).collect())
+    try:
+        found = answers(vectors.search(table, F.col("vec_id") % 20 == 0).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     exact = dict(brute(table.collect()))
     assert found.keys() == exact.keys() and all(len(v) == 20 for v in found.values())
     hits = [len({n[0] for n in found[q]} & {n[0] for n in near}) / 20 for q, near in exact.items()]
