@@ -121,6 +121,17 @@ class Texts:
         at = at[at + size <= room]
         return at, run_prints(prints, size)[at]
 
+    def without_words(self, gone: np.ndarray) -> pa.Array:
+        """The texts without the flagged words and the blanks behind them."""
+        after = np.minimum(np.append(self.starts[1:], len(self.data))[: len(self.starts)], self.bounds[self.text_of_word() + 1])
+        change = np.zeros(len(self.data) + 1, np.int8)
+        change[self.starts[gone]] += 1
+        change[after[gone]] -= 1
+        kept = np.cumsum(change[:-1], dtype=np.int8) == 0
+        offsets = np.zeros(len(self) + 1, np.int32)
+        np.cumsum(self.bytes_per_text(kept), out=offsets[1:])
+        return pa.Array.from_buffers(pa.string(), len(self), [None, pa.py_buffer(offsets), pa.py_buffer(self.data[kept])])
+
     def bytes_per_text(self, flags: np.ndarray) -> np.ndarray:
         """Number of true flags in each text, with one flag per byte."""
         return _between(flags, self.bounds)
