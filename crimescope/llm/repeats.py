@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from crimescope.llm.frames import free_name
 from crimescope.llm.words import Texts, blocks, covered, mix, run_prints
@@ -123,7 +123,11 @@ def listed(values: np.ndarray, owners: np.ndarray, column: pa.Array) -> np.ndarr
 def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """``docs`` with the repeated passages cut from ``text``, and a last column with the
     struct ``n_words``, ``n_removed``; it is named ``cut``, lengthened if ``docs`` has that name."""
-    texts = docs.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text"))
+    others = {c: f"other{i}" for i, c in enumerate(docs.columns) if c not in (key, text)}
+    base = docs.select(
+        F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").cast("string").alias("text"), *[F.col(f"`{c}`").alias(n) for c, n in others.items()]
+    )
+    texts = base.select("key", "text")
     pairs_type = "key long, print long, known boolean"
 
     def anchors(found: Texts, keys: np.ndarray, _: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -141,30 +145,26 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
     seeds = settle_shared(texts.mapInArrow(scan(anchors, False), pairs_type), False)
     repeats = settle_shared(texts.join(seeds, "key", "left").mapInArrow(scan(extended, True), pairs_type), True)
 
-    match, into = free_name(docs, "key"), free_name(docs, "cut")
-    prints = free_name(docs, "prints")
-    names, place, width = [*docs.columns, into], docs.columns.index(text), len(docs.columns)
-    counts = StructType([StructField(n, LongType()) for n in ("n_words", "n_removed")])
+    fields = [*base.schema, StructField("cut", StructType([StructField(n, LongType()) for n in ("n_words", "n_removed")]))]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in blocks(batch.column(place)):
+            for start, stop in blocks(batch.column("text")):
                 part = batch.slice(start, stop - start)
-                found = Texts(part.column(place))
+                found = Texts(part.column("text"))
                 at, runs_here = found.windows(found.word_prints(), length)
-                again = listed(runs_here, found.text_of_word()[at], part.column(width))
+                again = listed(runs_here, found.text_of_word()[at], part.column("prints"))
                 gone = covered(at[again], length, len(found.starts))
                 kept = found.without_words(gone)
                 sizes = pa.StructArray.from_arrays([pa.array(found.counts, pa.int64()), pa.array(found.words_per_text(gone), pa.int64())], ["n_words", "n_removed"])
-                columns = part.columns[:width]
-                columns[place] = pc.if_else(columns[place].is_valid(), kept, None)
-                yield pa.RecordBatch.from_arrays([*columns, sizes], names)
-
-    rows = docs.withColumn(match, F.col(f"`{key}`").cast("long")).join(
-        repeats.select(F.col("key").alias(match), F.col("prints").alias(prints)), match, "left"
-    )
-    fields = [StructField(text, StringType()) if f.name == text else f for f in docs.schema]
-    return rows.select(*[F.col(f"`{c}`") for c in docs.columns], prints).mapInArrow(cut, StructType([*fields, StructField(into, counts)]))
+                kept = pc.if_else(part.column("text").is_valid(), kept, None)
+                yield pa.RecordBatch.from_arrays([part.column("key"), kept, *part.columns[2:-1], sizes], [f.name for f in fields])
+
+    # Without other columns, this join reads the texts as dealt out for the one above.
+    rows = base.join(repeats, "key", "left").mapInArrow(cut, StructType(fields))
+    names = others | {key: "key", text: "text"}
+    columns = [F.col(names[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns]
+    return rows.select(*columns, F.col("cut").alias(free_name(docs, "cut")))
 
 
 def cut_documents(spark: SparkSession, folder: str) -> DataFrame:
