@@ -134,7 +134,8 @@ def link(docs: DataFrame, families: DataFrame, words: int, similarity: float) ->
     sizes = families.groupBy("root").agg(F.ceil((F.count("*") + 1) / FAMILY_BLOCK).cast("int").alias("n_blocks"))
     members = families.union(families.select("root", "root").distinct()).join(sizes, "root")
     members = members.withColumn("own", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
-    rows = docs.join(members, F.col("key") == F.col("node"))
+    # Members grow with the corpus, so they are dealt out with the texts at every size rather than copied to all tasks.
+    rows = docs.join(members.hint("merge"), F.col("key") == F.col("node"))
     # Every two blocks of a family meet once, and each block meets itself.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     rows = rows.select("key", "text", "root", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
