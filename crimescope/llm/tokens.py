@@ -20,7 +20,7 @@ from crimescope.llm.words import Texts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Strings whose ids a task keeps before it starts afresh.
-MEMO_STRINGS = 1 << 21
+MEMO_STRINGS = 1 << 20
 #: Strings given to a tokenizer at once, which bounds the memory for its answers.
 ENCODED_AT_ONCE = 1 << 14
 

@@ -5,7 +5,7 @@ Texts arrive as Arrow string arrays; their UTF-8 bytes are scanned without
 creating a Python object per word.  Strings are compared by 64-bit
 fingerprints that depend on their bytes alone, so they agree between tasks.
 
-``blocks`` cuts an Arrow column into slices of a few megabytes, which bounds
+``blocks`` cuts an Arrow column into slices of about a megabyte, which bounds
 the memory of a task whatever the batch size; one text is never cut.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
