@@ -12,6 +12,9 @@ _WHOLE = r"^\s*[+-]?[0-9]+\s*$"
 # Finite decimal number: sign, digits and an optional fraction.
 _DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
+# What text_double reads: a decimal number, with an exponent or not, NaN or infinity.
+_DOUBLE = r"(?i)^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf(inity)?)\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -27,8 +30,12 @@ def whole_int(col: Column | str) -> Column:
 
 
 def text_double(col: Column | str) -> Column:
-    """Text read as a double; ``NaN`` is NaN, unreadable text NULL."""
-    return _col(col).try_cast("double")
+    """Text read as a double; ``NaN`` is NaN, unreadable text NULL.
+
+    Forms that only programming languages know (``1d``, ``0x1p3``) are unreadable.
+    """
+    c = _col(col)
+    return F.when(c.rlike(_DOUBLE), c.try_cast("double"))
 
 
 def is_decimal_text(col: Column | str) -> Column:

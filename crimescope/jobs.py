@@ -10,7 +10,7 @@ session's shared ``spark.checkpoint.dir`` unless given a path.
 from pyspark.sql import DataFrame, SparkSession
 
 from crimescope import sources
-from crimescope.plans import approx, cleaning, daypart, income, models, months, profiles, spatial, stations, trends
+from crimescope.plans import approx, cleaning, daypart, income, locations, models, months, profiles, spatial, stations, trends
 from crimescope.sources.incidents import SOURCE_FILES
 
 
@@ -58,29 +58,27 @@ def top_months_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def convert_incidents_parquet(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write the typed incidents as Parquet to ``out`` and read the copy back."""
+    """Write the typed incidents as Parquet to ``out`` and read the copy back.
+
+    Without ``out`` the copy goes where ``top_months_parquet`` looks for it:
+    under the shared checkpoint folder, named by a fingerprint of the source
+    files.  It is converted again only when the source has changed.
+    """
     from crimescope.operators.partitioning import spread
-    from crimescope.session import new_work_dir
 
-    out = out or new_work_dir(spark, "incidents_parquet")
+    if out is None:
+        out = typed_copy_path(spark, sources.table_path(folder, sources.INCIDENTS))
+        if sources.has_committed_output(spark, out):
+            return spark.read.parquet(out)
     raw = spread(sources.read_raw_incidents(spark, folder))
     return sources.convert_to_parquet(spark, sources.type_incidents(raw), out)
 
 
-def typed_copy(spark: SparkSession, folder: str) -> str:
-    """Path of a typed Parquet copy of the folder's incident table, made if missing.
-
-    Copies live under the shared checkpoint folder, named by a fingerprint
-    of the source files, so the text is converted once and every later
-    report reads the columnar copy until the source changes.
-    """
+def typed_copy_path(spark: SparkSession, source: str) -> str:
+    """Where the typed copy of the files under ``source``, as they are now, belongs."""
     from crimescope.session import shared_dir
 
-    src = sources.table_path(folder, sources.INCIDENTS)
-    out = f"{shared_dir(spark)}/crimescope/typed-incidents-{sources.source_fingerprint(spark, src)}"
-    if not sources.has_committed_output(spark, out):
-        convert_incidents_parquet(spark, folder, out)
-    return out
+    return f"{shared_dir(spark)}/crimescope/typed-incidents-{sources.source_fingerprint(spark, source)}"
 
 
 def top_months_parquet(spark: SparkSession, folder: str, copy: str | None = None) -> DataFrame:
@@ -89,7 +87,8 @@ def top_months_parquet(spark: SparkSession, folder: str, copy: str | None = None
     ``copy`` names a copy written by ``convert_incidents_parquet``; without
     it the folder's current copy is used (and made if missing).
     """
-    return months.top_months(spark.read.parquet(copy or typed_copy(spark, folder)))
+    typed = spark.read.parquet(copy) if copy else convert_incidents_parquet(spark, folder)
+    return months.top_months(typed)
 
 
 # ---- income ----------------------------------------------------------------
@@ -227,7 +226,9 @@ def _raw(spark, folder):
 
 
 def smoke_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the station table with inferred types and count its rows."""
+    """Read the station table, or the CSV file named instead of a folder, with inferred types and count its rows."""
+    if folder.endswith(".csv"):
+        return profiles.smoke_scan(sources.read_csv_inferred(spark, folder))
     return profiles.smoke_scan(sources.read_raw_stations(spark, folder))
 
 
@@ -409,6 +410,11 @@ def zip_incident_rate(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.zip_incident_rate(_incidents(spark, folder), features, _income(spark, folder))
 
 
+def fill_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """An estimated place for every incident without usable coordinates."""
+    return locations.fill_locations(_incidents(spark, folder))
+
+
 # ---- further reports -------------------------------------------------------------
 
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,80 +1,64 @@
-"""Lloyd's k-means on (lat, lon) with a fixed number of rounds.
+"""Lloyd's k-means on (lat, lon) with a fixed number of rounds and any number of centres.
 
-Centres are few (one per starting station), so each round assigns every
-point with inline arithmetic against literal centres -- no join, no shuffle
-of points -- and aggregates sums per centre with map-side partial
-aggregation.  Only the new centres (one row each) return to the driver,
-behind a checked bound, so the lineage never grows across rounds.
+Equal points are counted once and weighted, which shrinks every round.  A
+round compares each task's points with all centres, a block at a time, and
+returns one weighted sum per centre and task; only the new centres go back to
+the driver, so the lineage never grows across rounds.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
-from crimescope.functions.geo import sql_double
-
-# Most centres handled as literals in one projection.
-MAX_CENTRES = 256
+# Distances computed at once.
+BLOCK = 1 << 20
 
 
-def _distances(centres: list[tuple[int, float, float]]) -> list[str]:
-    """SQL text of the squared distance to each centre, in centre-id order."""
-    return [
-        f"(lat - {sql_double(c_lat)}) * (lat - {sql_double(c_lat)})"
-        f" + (lon - {sql_double(c_lon)}) * (lon - {sql_double(c_lon)})"
-        for _, c_lat, c_lon in sorted(centres)
-    ]
+def _sums(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Per centre: points, and the sums of their lat and lon; ties go to the first centre."""
+    rows = max(1, BLOCK // len(centres))
 
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((3, len(centres)))
+        for batch in batches:
+            lat, lon, n = (batch.column(i).to_numpy() for i in range(3))
+            for at in range(0, len(lat), rows):
+                y, x, weight = (v[at : at + rows] for v in (lat, lon, n))
+                near = ((y[:, None] - centres[:, 0]) ** 2 + (x[:, None] - centres[:, 1]) ** 2).argmin(axis=1)
+                total += [np.bincount(near, w, len(centres)) for w in (weight, weight * y, weight * x)]
+        used = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(t[used]) for t in total)], ["i", "n", "lat", "lon"])
 
-def _assigned(points: DataFrame, centres: list[tuple[int, float, float]]) -> DataFrame:
-    """Points with ``id``, the centre at least squared distance (ties to the smaller id).
-
-    Written as SQL text so that building it costs a few calls, not one per
-    operator, in every round.
-    """
-    ids = [c[0] for c in sorted(centres)]
-    dists = _distances(centres)
-    if len(dists) == 1:
-        return points.select(F.lit(ids[0]).alias("id"), "lat", "lon")
-    best = points.select("lat", "lon", F.expr(f"least({', '.join(f'({d})' for d in dists)})").alias("_best"))
-    pick = "CASE " + " ".join(f"WHEN ({d}) = _best THEN {cid}" for cid, d in zip(ids, dists)) + " END"
-    return best.select(F.expr(pick).alias("id"), "lat", "lon")
+    found = points.mapInArrow(assign, "i long, n double, lat double, lon double")
+    sums = np.zeros((3, len(centres)))
+    for i, *values in found.groupBy("i").agg(F.sum("n"), F.sum("lat"), F.sum("lon")).collect():
+        sums[:, i] = values
+    return sums
 
 
 def lloyd(points: DataFrame, centres: list[tuple[int, float, float]], rounds: int = 10) -> DataFrame:
     """Final centres after ``rounds`` moves, then one more assignment.
 
-    ``points`` has lat and lon; ``centres`` are (id, lat, lon).  A centre
-    without points stays where it is.  Returns id, lat, lon, n (points in
-    the last assignment).
+    ``points`` has lat and lon; ``centres`` are (id, lat, lon).  Ties go to the
+    smaller id; a centre without points stays where it is.  Returns id, lat,
+    lon, n (points in the last assignment).
     """
-    if len(centres) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} centres")
     spark = points.sparkSession
     if not centres:
         return spark.createDataFrame([], "id int, lat double, lon double, n bigint")
-    # Declared non-NULL (the points are placed) so the generated distance code
-    # carries no NULL checks and stays small enough for the JIT.
-    pts = points.select(
-        F.coalesce("lat", F.lit(0.0)).alias("lat"), F.coalesce("lon", F.lit(0.0)).alias("lon")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    centres = sorted(centres)
+    places = np.array([c[1:] for c in centres], float)
+    counted = points.groupBy("lat", "lon").agg(F.count("*").cast("double").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        current = {cid: (lat, lon) for cid, lat, lon in centres}
         for _ in range(rounds):
-            cs = [(cid, lat, lon) for cid, (lat, lon) in current.items()]
-            moved = (
-                _assigned(pts, cs)
-                .groupBy("id")
-                .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
-                .collect()
-            )
-            for r in moved:
-                current[r["id"]] = (r["lat"], r["lon"])
-        cs = [(cid, lat, lon) for cid, (lat, lon) in current.items()]
-        counts = {
-            r["id"]: r["n"]
-            for r in _assigned(pts, cs).groupBy("id").count().withColumnRenamed("count", "n").collect()
-        }
+            n, lat, lon = _sums(counted, places)
+            moved = n > 0
+            places[moved] = np.stack([lat[moved], lon[moved]], axis=1) / n[moved, None]
+        n = _sums(counted, places)[0]
     finally:
-        pts.unpersist()
-    rows = [(cid, lat, lon, int(counts.get(cid, 0))) for cid, lat, lon in sorted(cs)]
+        counted.unpersist()
+    rows = [(c[0], float(lat), float(lon), int(k)) for c, (lat, lon), k in zip(centres, places, n, strict=True)]
     return spark.createDataFrame(rows, "id int, lat double, lon double, n bigint")

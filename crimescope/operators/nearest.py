@@ -52,7 +52,8 @@ from crimescope.operators.joins import normalize_strategy, with_strategy
 
 # Station tables up to this many rows are unrolled into per-station columns.
 MAX_INLINE_STATIONS = 64
-# Station tables up to this many rows may be gathered into one array row.
+# Station tables up to this many rows are gathered into one array row for a
+# requested strategy; larger ones always use the grid search.
 MAX_ARRAY_STATIONS = 1_000_000
 # Relative margin on the least squared chord that makes a station a candidate.
 CHORD_MARGIN = 1e-9
@@ -64,9 +65,9 @@ _STATION_FIELDS = ("division", "lat", "lon", "x", "y", "z")
 
 
 def usable_stations(stations: DataFrame) -> DataFrame:
-    """Stations whose lat and lon are both non-NULL and not NaN."""
-    lat, lon = F.col("lat"), F.col("lon")
-    return stations.where(lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon))
+    """Stations whose lat and lon are both finite numbers."""
+    finite = [F.coalesce(~F.isnan(c) & (F.abs(c) < float("inf")), F.lit(False)) for c in ("lat", "lon")]
+    return stations.where(finite[0] & finite[1])
 
 
 def _unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
@@ -246,11 +247,9 @@ def assign_nearest(
     n = usable.limit(MAX_ARRAY_STATIONS + 1).count()
     if n == 0:
         return _no_station(points)
-    if n > MAX_ARRAY_STATIONS:
-        raise ValueError(
-            f"more than {MAX_ARRAY_STATIONS} usable stations: too many for one array row; "
-            "run without a strategy to use the grid search"
-        )
+    if n > MAX_ARRAY_STATIONS and not points.isStreaming:
+        # Too many for one row, whichever way it would be paired.
+        return grid_assign(points, usable.select("division", "lat", "lon"), lat, lon)
     unrolled = n <= max_inline
     side = station_array(stations)
     scalars = []

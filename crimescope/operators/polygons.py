@@ -5,41 +5,46 @@ of [lon, lat] points).  The join is an equi-join on grid cells: every
 polygon is listed under each cell its bounding box touches, every point
 under its own cell.  Candidate pairs are then checked against the bounding
 box and with an even-odd ray-crossing test over all rings (holes and
-multi-part polygons included).  When the polygon-cell table is small enough
-it is broadcast; otherwise both sides are salted so that a crowded cell is
+multi-part polygons included).  When the polygon-cell table is small enough,
+measured in bytes, it is broadcast; otherwise both sides are salted so that a crowded cell is
 split over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from crimescope.functions.numbers import whole_int
+from crimescope.sources.blocks import parse_feature
+
 # Grid cell size in degrees for the candidate join.
 CELL_DEGREES = 0.01
-# Polygon-cell rows up to this count are broadcast to every task.
-MAX_BROADCAST_CELLS = 2_000_000
+# Polygon-cell rows are copied to every task up to this many bytes in all.
+MAX_BROADCAST_BYTES = 64 << 20
+# A row's fixed columns, and a [lon, lat] pair with its array's overhead.
+_ROW_BYTES, _POINT_BYTES = 128, 56
 # Salt buckets for the shuffled join.
 SALT = 16
 
-_GEOMETRY_SCHEMA = "geometry struct<type: string, coordinates: string>, properties struct<OBJECTID: string, ZCTA20: string, POP20: string>"
+_GEOMETRY_SCHEMA = "geometry: struct<type: string, coordinates: string>, properties: struct<OBJECTID: string, ZCTA20: string, POP20: string>"
 
 
 def block_polygons(features: DataFrame) -> DataFrame:
-    """object_id, zip, pop and rings (array of rings of [lon, lat]) per distinct feature."""
-    from crimescope.functions.numbers import whole_int
+    """object_id, zip, pop and rings (array of rings of [lon, lat]) per distinct feature line.
 
-    parsed = features.select(F.from_json("feature", _GEOMETRY_SCHEMA).alias("f"))
+    Blocks without a geometry have NULL rings; they hold no point but count
+    for the population."""
+    parsed = features.select("feature").distinct().select(parse_feature(_GEOMETRY_SCHEMA).alias("f")).where("f is not null")
     gtype = F.col("f.geometry.type")
     coords = F.col("f.geometry.coordinates")
     rings = (
         F.when(gtype == "Polygon", F.from_json(coords, "array<array<array<double>>>"))
         .when(gtype == "MultiPolygon", F.flatten(F.from_json(coords, "array<array<array<array<double>>>>")))
     )
-    out = parsed.select(
+    return parsed.select(
         whole_int(F.col("f.properties.OBJECTID")).cast("bigint").alias("object_id"),
         F.col("f.properties.ZCTA20").alias("zip"),
         whole_int(F.col("f.properties.POP20")).alias("pop"),
         rings.alias("rings"),
-    ).where(F.col("rings").isNotNull() & (F.size("rings") > 0))
-    return out.dropDuplicates(["object_id"])
+    )
 
 
 def _bbox(rings: Column):
@@ -70,7 +75,7 @@ def _inside(rings: Column, px: Column, py: Column) -> Column:
 def polygon_cells(polygons: DataFrame, cell: float = CELL_DEGREES) -> DataFrame:
     """One row per (polygon, grid cell touched by its bounding box)."""
     x0, x1, y0, y1 = _bbox(F.col("rings"))
-    boxed = polygons.select("*", x0.alias("x0"), x1.alias("x1"), y0.alias("y0"), y1.alias("y1"))
+    boxed = polygons.where(F.size("rings") > 0).select("*", x0.alias("x0"), x1.alias("x1"), y0.alias("y0"), y1.alias("y1"))
     cx = F.explode(F.sequence(F.floor(F.col("x0") / cell), F.floor(F.col("x1") / cell)))
     with_x = boxed.select("*", cx.alias("cx"))
     cy = F.explode(F.sequence(F.floor(F.col("y0") / cell), F.floor(F.col("y1") / cell)))
@@ -85,8 +90,8 @@ def locate_points(points: DataFrame, polygons: DataFrame, lat: str = "lat", lon:
     """
     cells = polygon_cells(polygons, cell)
     pts = points.select("*", F.floor(F.col(lon) / cell).alias("cx"), F.floor(F.col(lat) / cell).alias("cy"))
-    n_cells = cells.limit(MAX_BROADCAST_CELLS + 1).count()
-    if n_cells <= MAX_BROADCAST_CELLS:
+    size = cells.agg(F.sum(_ROW_BYTES + _POINT_BYTES * F.size(F.flatten("rings")).cast("bigint"))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
         pairs = pts.join(F.broadcast(cells), ["cx", "cy"])
     else:
         salted_pts = pts.withColumn("salt", (F.rand(7) * SALT).cast("int"))

@@ -6,7 +6,12 @@ summaries are shuffled.  Results come back as long tables (one row per
 column or value) via ``unpivot``.
 """
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import NumericType
 
 
 def null_and_empty_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -31,30 +36,26 @@ def null_and_empty_counts(df: DataFrame, columns: list[str] | None = None) -> Da
 def smallest_distinct_values(df: DataFrame, columns: list[str] | None = None, n: int = 3) -> DataFrame:
     """The n smallest distinct non-NULL values of each column, in the column's own order.
 
-    Pass i finds, for every column at once, the least value greater than the
-    one found in pass i-1: one scan with partial aggregates and a one-row
-    result per pass, instead of a shuffle of every distinct value.  The
-    values found (one per column) feed the next pass as literals, so each
-    pass reads the table once.  Columns: column_name, position (1..n),
-    value (as text).
+    The table is read once: every task keeps the n smallest values that it has
+    seen of each column, and only these are merged.  Columns: column_name,
+    position (1..n), value (as text).
     """
     columns = columns or df.columns
-    spark = df.sparkSession
-    rows = []
-    prev = None
-    for pos in range(1, n + 1):
-        if prev is None:
-            aggs = [F.min(F.col(c)).alias(c) for c in columns]
-        else:
-            aggs = [
-                F.min(F.when(F.col(c) > F.lit(prev[c]), F.col(c))).alias(c) if prev[c] is not None
-                else F.lit(None).cast(dict(df.dtypes)[c]).alias(c)
-                for c in columns
-            ]
-        prev = df.agg(*aggs).first().asDict()
-        rows += [(c, pos, None if prev[c] is None else str(prev[c])) for c in columns]
-    schema = "column_name string, position int, value string"
-    return spark.createDataFrame([r for r in rows if r[2] is not None], schema)
+    numeric = [f.name for f in df.schema if f.name in columns and isinstance(f.dataType, NumericType)]
+
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[str, pa.Array] = {}
+        for batch in batches:
+            for name, column in zip(columns, batch.columns, strict=True):
+                values = pa.concat_arrays([kept.get(name, column[:0]), pc.unique(column).drop_null()]).unique()
+                kept[name] = values.take(pc.array_sort_indices(values)[:n])
+        for name, values in kept.items():
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(values), pa.string()), values.cast(pa.string())], ["column_name", "value"])
+
+    found = df.select(*columns).mapInArrow(smallest, "column_name string, value string").distinct()
+    number = F.when(F.col("column_name").isin(numeric), F.col("value").try_cast("double"))
+    order = Window.partitionBy("column_name").orderBy(number, "value")
+    return found.select("column_name", F.row_number().over(order).alias("position"), "value").where(F.col("position") <= n)
 
 
 def value_frequencies(df: DataFrame, column: str) -> DataFrame:

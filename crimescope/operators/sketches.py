@@ -4,15 +4,12 @@
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``);
   each returned value is one of the inputs and its rank is within
   n / accuracy of the exact rank.
-* Frequent items use Misra-Gries summaries: each task keeps at most k
-  counters while it reads its rows, the per-task summaries are summed, and
-  every estimate undercounts its value by at most N / (k + 1).
+* Frequent items use Spark's frequent-items sketch (``approx_top_k``), which
+  tracks a bounded number of values.
 """
 
 from pyspark.sql import DataFrame, functions as F
 
-from crimescope.session import ensure_checkpoint_dir
-
 
 def approx_distinct(df: DataFrame, keys: list[str], column: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ``column`` values per ``keys`` group (``distinct_records``)."""
@@ -30,53 +27,18 @@ def approx_quantiles(
     return out.select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
-def misra_gries(df: DataFrame, column: str, k: int = 999) -> DataFrame:
-    """Per-task Misra-Gries summaries of ``column`` summed over tasks.
+def frequent_items(df: DataFrame, column: str, support: float = 0.02, tracked: int = 10_000) -> DataFrame:
+    """Values with a share of about ``support`` of the non-NULL rows, with estimated counts.
 
-    Returns (value, n_est, rows): n_est undercounts by at most rows / (k + 1),
-    where rows is the number of non-NULL values read (the same on every row).
-    NULLs are skipped.  Each task holds at most k counters plus one batch.
+    Every value at or above ``support`` appears and none below half of it: an
+    estimate is off by far less than the quarter of ``support`` left on either
+    side of the threshold.
     """
-
-    def summarize(batches):
-        import pandas as pd
-
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            vc = pdf["v"].dropna().value_counts()
-            total += int(vc.sum())
-            for value, c in vc.items():
-                counts[value] = counts.get(value, 0) + int(c)
-            if len(counts) > k:
-                cut = sorted(counts.values(), reverse=True)[k]
-                counts = {v: c - cut for v, c in counts.items() if c > cut}
-        values = list(counts) + [None]
-        ns = list(counts.values()) + [0]
-        yield pd.DataFrame({"value": values, "n": ns, "rows": [0] * len(counts) + [total]})
-
-    summaries = df.select(F.col(column).cast("string").alias("v")).mapInPandas(
-        summarize, "value string, n long, rows long"
+    least = 0.75 * support
+    found = df.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{column}`, {int(1 / least) + 1}, {tracked})").alias("top"), F.count(F.lit(1)).alias("rows")
     )
-    # The merged summaries are small; checkpointing them keeps the data to
-    # a single read while both the counts and the row total come from them.
-    ensure_checkpoint_dir(df.sparkSession)
-    totals = summaries.groupBy("value").agg(F.sum("n").alias("n_est"), F.sum("rows").alias("rows")).checkpoint()
-    total_row = totals.where(F.col("value").isNull()).select("rows").first()
-    total_rows = int(total_row[0]) if total_row and total_row[0] is not None else 0
-    return totals.where(F.col("value").isNotNull()).select(
-        "value", F.col("n_est").cast("double").alias("n_est"), F.lit(total_rows).cast("bigint").alias("rows")
+    items = found.select("rows", F.explode("top").alias("top"))
+    return items.where(F.col("top.count") >= least * F.col("rows")).select(
+        F.col("top.item").alias("value"), F.col("top.count").cast("double").alias("n_est")
     )
-
-
-def frequent_items(df: DataFrame, column: str, support: float = 0.02, k: int = 999) -> DataFrame:
-    """Values whose share of non-NULL rows is at least ``support``, with estimated counts.
-
-    A value is reported when its estimate reaches (support - 1/(k+1)) of the
-    rows, so every value at or above ``support`` appears; with k = 999 no
-    value below ``support`` - 0.2% of rows can appear, and each estimate is
-    within 0.1% of the rows of its true count.
-    """
-    mg = misra_gries(df, column, k)
-    floor = (F.lit(support) - F.lit(1.0 / (k + 1))) * F.col("rows")
-    return mg.where(F.col("n_est") >= floor).select(F.col("value"), "n_est")

@@ -13,9 +13,11 @@
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from crimescope.functions.dates import parse_report_date
 from crimescope.functions.geo import usable_point
 from crimescope.functions.numbers import text_double, whole_int
-from crimescope.operators.kmeans import MAX_CENTRES, lloyd
+from crimescope.operators.kmeans import lloyd
+from crimescope.operators.nearest import usable_stations
 from crimescope.operators.partitioning import spread
 
 ARREST_STATUSES = ("AA", "JA")
@@ -26,11 +28,10 @@ def hotspot_kmeans(incidents: DataFrame, raw_stations: DataFrame, rounds: int =
     pts = spread(incidents.where(usable_point("lat", "lon")).select("lat", "lon"))
     st = raw_stations.select(
         whole_int("fid").alias("fid"), text_double("y").alias("lat"), text_double("x").alias("lon")
-    ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon"))
-    rows = st.limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} starting stations")
-    centres = [(r["fid"], r["lat"], r["lon"]) for r in rows]
+    )
+    st = usable_stations(st)
+    # One centre per station, so the driver holds no more than the station table.
+    centres = [(r["fid"], r["lat"], r["lon"]) for r in st.collect()]
     out = lloyd(pts, centres, rounds)
     return out.select(F.col("id").alias("fid"), "lat", "lon", "n")
 
@@ -163,5 +164,12 @@ def forecast_area_months(counts: DataFrame, last_ym: int | None = None, horizon:
 
 
 def incident_volume_forecast(incidents: DataFrame, horizon: int = 6) -> DataFrame:
-    """Monthly incident forecasts per area for the ``horizon`` months after the data ends."""
-    return forecast_area_months(monthly_area_counts(incidents), None, horizon)
+    """Monthly incident forecasts per area for the ``horizon`` months after the data ends.
+
+    The data ends with the month of the latest report: no incident is
+    reported before it occurs, so a mistyped occurrence date in the future
+    moves nothing.
+    """
+    reported = parse_report_date(F.col("date_rptd"))
+    last = incidents.where(F.col("year").isNotNull()).agg(F.max(F.year(reported) * 12 + F.month(reported) - 1)).first()[0]
+    return forecast_area_months(monthly_area_counts(incidents), last, horizon)

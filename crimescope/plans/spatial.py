@@ -3,7 +3,7 @@
 Each incident with usable coordinates is located in the census block whose
 polygon contains it (the block with the smallest OBJECTID if a point lies on
 a shared edge), and blocks carry their ZIP.  Population per ZIP is summed
-over distinct blocks.  The rate is incidents per thousand residents, with the
+over distinct blocks, with or without a geometry.  The rate is incidents per thousand residents, with the
 ZIP's median household income alongside for comparison.
 """
 

@@ -8,7 +8,7 @@ and memory stays flat.  Properties are declared as text and cast afterwards,
 so quoted numbers (``"POP20": "5"``) and bare-number ZIPs still load.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from crimescope.functions.numbers import whole_int
 from crimescope.sources.tables import BLOCKS, table_path
@@ -17,7 +17,7 @@ from crimescope.sources.tables import BLOCKS, table_path
 FEATURE_LINE = r'^\s*\{\s*"type"\s*:\s*"Feature"\s*[,}]'
 
 PROPERTIES_SCHEMA = (
-    "properties struct<ZCTA20: string, POP20: string, HOUSING20: string>"
+    "properties: struct<ZCTA20: string, POP20: string, HOUSING20: string>"
 )
 
 
@@ -36,9 +36,20 @@ def feature_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_feature(schema: str) -> Column:
+    """The ``feature`` text as a struct; NULL unless it is one valid JSON object and nothing else.
+
+    The parser stops at the end of a first object, so the text is read as the
+    only element of an array.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(F.concat(F.lit("["), F.col("feature"), F.lit("]")), f"array<struct<{schema}>>", strict)
+    return F.when(F.size(elements) == 1, elements[0])
+
+
 def type_blocks(features: DataFrame) -> DataFrame:
     """zip (ZCTA20 text), pop (POP20) and households (HOUSING20) per feature line."""
-    props = F.from_json(F.col("feature"), PROPERTIES_SCHEMA).getField("properties")
+    props = parse_feature(PROPERTIES_SCHEMA).getField("properties")
     return features.select(props.alias("p")).select(
         F.col("p.ZCTA20").alias("zip"),
         whole_int(F.col("p.POP20")).alias("pop"),

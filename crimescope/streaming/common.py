@@ -21,13 +21,17 @@ def raw_incident_schema() -> StructType:
 
 def incident_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
                     file_format: str = "parquet") -> DataFrame:
-    """Raw incident rows from files arriving in ``landing``."""
-    reader = spark.readStream.schema(raw_incident_schema()).format(file_format)
+    """Raw incident rows from files arriving in ``landing``: landed Parquet, or the published ``csv`` with its header."""
+    schema = raw_incident_schema()
     if file_format == "csv":
-        reader = reader.options(header=True, quote='"', escape='"', multiLine=False)
+        schema = StructType([f for f in schema if f.name != "source_file"])
+    reader = spark.readStream.schema(schema).format(file_format)
+    if file_format == "csv":
+        reader = reader.options(header=True, quote='"', escape='"')
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(landing)
+    rows = reader.load(landing)
+    return rows.withColumn("source_file", F.col("_metadata.file_name")) if file_format == "csv" else rows
 
 
 def run(writer, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
@@ -69,6 +73,12 @@ def _epochs(spark: SparkSession, out: str) -> DataFrame | None:
     return df.join(last_attempt, [EPOCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
+def read_epochs(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """Rows of all epochs with their epoch number; ``schema`` is that of the rows."""
+    df = _epochs(spark, out)
+    return spark.createDataFrame([], f"{schema}, {EPOCH} int") if df is None else df
+
+
 def read_latest(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """Rows of the newest epoch (a full result per epoch)."""
     df = _epochs(spark, out)

@@ -22,30 +22,26 @@ def _share(spark, rows, form):
 
 
 @pytest.mark.parametrize("form", ["columns", "udf", "rdd"])
-def test_daypart_share_basic(spark, form):
-    rows = [("STREET", 600), ("STREET", 1300), ("SIDEWALK", 700), ("STREET", 2200), ("STREET", 100), ("APARTMENT", 1800)]
+def test_daypart_share_counts_streets_against_all_timed_rows(spark, form):
+    # Eight timed rows: streets at 05:15 and 11:59, 17:00, 20:45, 21:10, 23:30 and 04:40.
+    times = [515, 1159, 1700, 2045, 2110, 2330, 440]
+    rows = [("STREET", t) for t in times] + [("PARKING LOT", 1630)]
     got = [tuple(r) for r in _share(spark, rows, form).collect()]
-    assert got == [
-        ("Night", 2, 6, 33.3333),
-        ("Afternoon", 1, 6, 16.6667),
-        ("Morning", 1, 6, 16.6667),
-        ("Evening", 0, 6, 0.0),
-    ]
+    assert got == [("Night", 3, 8, 37.5), ("Evening", 2, 8, 25.0), ("Morning", 2, 8, 25.0), ("Afternoon", 0, 8, 0.0)]
 
 
 @pytest.mark.parametrize("form", ["columns", "udf", "rdd"])
 def test_daypart_share_odd_rows(spark, form):
-    # NULL time is dropped; NULL, lower-case and padded premises count only in the total;
-    # invalid times fall in Night except 675, which is in the Morning range.
-    rows = [("STREET", 600), ("STREET", None), ("APARTMENT", 700), (None, 2400), ("street", 1175),
-            ("STREET ", -5), ("STREET", 675)]
+    # A street without a time is left out; other spellings and a missing premise count
+    # only in the total; times that no clock shows fall in the range that holds them, or in Night.
+    rows = [("STREET", None), ("STREET", 899), ("Street", 905), (" STREET", 2500), (None, -1), ("BANK", None)]
     got = [tuple(r) for r in _share(spark, rows, form).collect()]
-    assert got == [("Morning", 2, 6, 33.3333), ("Night", 0, 6, 0.0)]
+    assert got == [("Morning", 1, 4, 25.0), ("Night", 0, 4, 0.0)]
 
 
 def test_daypart_counts_and_empty(spark):
-    df = spark.createDataFrame([("STREET", 600), ("STREET", None), ("APARTMENT", 700)], Q1_SCHEMA)
-    assert [tuple(r) for r in daypart.daypart_counts(df).collect()] == [("Morning", 1, 2)]
+    df = spark.createDataFrame([("STREET", 1815), ("ALLEY", 1900), ("ALLEY", 1930), ("STREET", None)], Q1_SCHEMA)
+    assert [tuple(r) for r in daypart.daypart_counts(df).collect()] == [("Evening", 1, 3)]
     empty = spark.createDataFrame([], Q1_SCHEMA)
     out = daypart.daypart_share(empty)
     assert out.count() == 0
@@ -53,8 +49,7 @@ def test_daypart_counts_and_empty(spark):
 
 
 def _month_rows():
-    spec = [(2010, 2, 3), (2010, 3, 2), (2010, 1, 1), (2010, 5, 1), (2011, 12, 4), (2011, 6, 2), (2011, 4, 1),
-            (2012, 7, 2), (2012, 8, 2), (None, 1, 9)]
+    spec = [(2017, 11, 5), (2017, 9, 4), (2017, 10, 4), (2017, 1, 3), (2021, 8, 1), (2023, 3, 2), (2023, 2, 6), (None, 4, 7)]
     return [(y, m) for y, m, copies in spec for _ in range(copies)]
 
 
@@ -62,10 +57,9 @@ def _month_rows():
 def test_top_months_with_ties(spark, form):
     df = spark.createDataFrame(_month_rows(), "year int, month int")
     out = months.top_months(df) if form == "columns" else months.top_months_sql(spark, df)
+    # September and October 2017 tie, so the earlier month comes first and January is left out.
     assert [tuple(r) for r in out.collect()] == [
-        (2010, 2, 3, 1), (2010, 3, 2, 2), (2010, 1, 1, 3),
-        (2011, 12, 4, 1), (2011, 6, 2, 2), (2011, 4, 1, 3),
-        (2012, 7, 2, 1), (2012, 8, 2, 2),
+        (2017, 11, 5, 1), (2017, 9, 4, 2), (2017, 10, 4, 3), (2021, 8, 1, 1), (2023, 2, 6, 1), (2023, 3, 2, 2),
     ]
 
 
@@ -76,14 +70,16 @@ INCOME = "zip string, income int"
 @pytest.mark.parametrize("strategy", [None, "", "DEFAULT", "none", "broadcast", "merge", "shuffle_hash",
                                       "shuffle_replicate_nl", "rdd"])
 def test_per_capita_income(spark, strategy):
+    # 91301: 30 + 50 people in 16 + 4 homes; 91302 has no people; 91303 no homes on record;
+    # 91304 and 91305 lack a partner; 91306 is listed with two incomes.
     blocks = spark.createDataFrame(
-        [("90001", 100, 40), ("90001", 50, 20), ("90002", 200, 50), ("90003", 0, 0), ("90005", 0, 10),
-         ("90006", 10, None), ("90006", 30, None), (None, 500, 100), ("90007", 40000, 20000)],
+        [("91301", 30, 16), ("91301", 50, 4), ("91302", 0, 7), ("91303", 12, None), ("91304", 9, 3), (None, 70, 30),
+         ("91306", 500, 250)],
         BLOCKS,
     )
     inc = spark.createDataFrame(
-        [("90001", 60000), ("90002", 80000), ("90004", 50000), ("90005", 70000), ("90006", 40000),
-         ("90006", 41000), ("90002 ", 1), (None, 5), ("90008", None), ("90007", 200000)],
+        [("91301", 48000), ("91302", 51000), ("91303", 39000), ("91305", 62000), (None, 1000), ("91304", None),
+         ("91306", 90000), ("91306", 70000), ("91301 ", 5)],
         INCOME,
     )
     if strategy == "rdd":
@@ -91,11 +87,7 @@ def test_per_capita_income(spark, strategy):
     else:
         out = income.per_capita_income(blocks, inc, strategy)
     assert [tuple(r) for r in out.collect()] == [
-        ("90007", 40000, 200000, 100000.0),
-        ("90001", 150, 60000, 24000.0),
-        ("90002", 200, 80000, 20000.0),
-        ("90006", 40, 40000, None),
-        ("90006", 40, 41000, None),
+        ("91306", 500, 90000, 45000.0), ("91306", 500, 70000, 35000.0), ("91301", 80, 48000, 12000.0), ("91303", 12, 39000, None),
     ]
 
 
@@ -121,11 +113,12 @@ POINTS = "dr_no bigint, lat double, lon double"
 
 @pytest.mark.parametrize("strategy", [None, "broadcast", "shuffle_replicate_nl"])
 def test_station_load_two_stations(spark, strategy):
-    st = spark.createDataFrame([("A", 34.00, -118.20), ("B", 34.00, -118.00)], STATIONS)
-    pts = spark.createDataFrame([(1, 34.00, -118.19), (2, 34.00, -118.21), (3, 34.00, -118.01)], POINTS)
+    # Along a meridian, 0.01 degrees are 6371 * pi / 18000 = 1.1119 km: NORTH has incidents
+    # 0.01 and 0.03 degrees away, SOUTH three at 0.02.
+    st = spark.createDataFrame([("NORTH", 34.30, -118.40), ("SOUTH", 33.80, -118.40)], STATIONS)
+    pts = spark.createDataFrame([(i, lat, -118.40) for i, lat in enumerate([34.31, 34.27, 33.82, 33.78, 33.82])], POINTS)
     got = [tuple(r) for r in stations.station_load(pts, st, strategy).collect()]
-    assert [(d, n) for d, n, _ in got] == [("A", 2), ("B", 1)]
-    assert all(abs(avg - 0.922) < 1e-9 for _, _, avg in got)
+    assert got == [("SOUTH", 3, 2.224), ("NORTH", 2, 2.224)]
 
 
 @pytest.mark.parametrize("strategy", [None, "broadcast", "shuffle_replicate_nl"])
@@ -134,7 +127,7 @@ def test_station_load_odd_points(spark, strategy):
     # stations at one spot tie and the smaller name wins; a station without coordinates is never chosen.
     st = spark.createDataFrame(
         [("ZED", 34.00, -118.20), ("ALPHA", 34.00, -118.20), ("NOWHERE", None, None), ("NAN", float("nan"), -118.2),
-         ("FAR", 35.0, -117.0)],
+         ("FAR", 35.0, -117.0), ("ENDLESS", float("inf"), -118.2)],
         STATIONS,
     )
     pts = spark.createDataFrame(

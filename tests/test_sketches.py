@@ -3,7 +3,7 @@ import math
 from pyspark.sql import functions as F
 
 from crimescope import sources
-from crimescope.operators.sketches import frequent_items, misra_gries
+from crimescope.operators.sketches import frequent_items
 from crimescope.plans import approx, stations
 
 
@@ -50,13 +50,10 @@ def test_frequent_items_guarantees(spark, mid_dir):
         assert abs(est - exact[value]) <= 0.005 * n
 
 
-def test_misra_gries_bound_with_few_counters(spark):
+def test_frequent_items_with_few_counters_and_no_python(spark):
     # Skewed made-up values: one value holds a third of the rows.
     rows = [("hot",)] * 3000 + [(f"v{i % 400}",) for i in range(6000)] + [(None,)] * 50
-    df = spark.createDataFrame(rows, "v string").repartition(6)
-    k = 20
-    got = {r[0]: (r[1], r[2]) for r in misra_gries(df, "v", k).collect()}
-    total = 9000
-    assert all(rows_seen == total for _, rows_seen in got.values())
-    assert got["hot"][0] >= 3000 - total / (k + 1)
-    assert [r[0] for r in frequent_items(df, "v", 0.2, k).collect()] == ["hot"]
+    found = frequent_items(spark.createDataFrame(rows, "v string").repartition(6), "v", 0.2, 100)
+    assert [r[0] for r in found.collect()] == ["hot"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "MapIn" not in plan and "Python" not in plan

@@ -22,12 +22,16 @@ def test_zip_incident_rate_matches_brute_force(spark, small_dir):
     income = sources.load_income(spark, small_dir)
     got = {r["zip"]: (r["incidents"], r["population"]) for r in spatial.zip_incident_rate(inc, lines, income).collect()}
 
-    blocks = {}
-    for (text,) in lines.collect():
+    blocks, people = {}, {}
+    for text in {r[0] for r in lines.collect()}:
         try:
             f = json.loads(text)
         except ValueError:
             continue
+        p = f["properties"]
+        if p.get("ZCTA20") is not None and p.get("POP20") is not None:
+            zip_code = str(p["ZCTA20"])
+            people[zip_code] = people.get(zip_code, 0) + int(p["POP20"])
         g = f.get("geometry")
         if not g:
             continue
@@ -42,6 +46,7 @@ def test_zip_incident_rate_matches_brute_force(spark, small_dir):
             counts[z] = counts.get(z, 0) + 1
     for z, n in counts.items():
         assert got[z][0] == n, z
+    assert {z: n for z, (_, n) in got.items() if n is not None} == people
     assert sum(v[0] for v in got.values()) == sum(counts.values()) > 0
 
 
@@ -52,6 +57,6 @@ def test_salted_polygon_join_matches_broadcast(spark, small_dir, monkeypatch):
     lines = sources.feature_lines(sources.read_block_lines(spark, small_dir))
     income = sources.load_income(spark, small_dir)
     want = sorted(tuple(r) for r in spatial.zip_incident_rate(inc, lines, income).collect())
-    monkeypatch.setattr(polygons, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(polygons, "MAX_BROADCAST_BYTES", -1)
     got = sorted(tuple(r) for r in spatial.zip_incident_rate(inc, lines, income).collect())
     assert got == want

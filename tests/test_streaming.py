@@ -83,17 +83,26 @@ def test_stream_late_windows_drop_late_rows(spark, tmp_path, zone):
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
     spark.conf.set("spark.sql.session.timeZone", zone)
-    waves = [[row(1), row(1), row(2, "B")], [row(20)], [row(1), row(25)]]
+    waves = [[row(1), row(1), row(2, "B")], [row(20), row(20), row(20), row(31)], [row(1), row(25)]]
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     for i, wave in enumerate(waves):
         schema = pa.schema([(c, pa.int64() if c == "dr_no" else pa.string()) for c in cols])
         pq.write_table(pa.Table.from_pylist(wave, schema=schema), f"{landing}/w{i}.parquet")
-        stream.late_window_counts(spark, landing, out, ck, "5 days", 1)
-    got = sorted((r["area"], r["day"].day, r["n"]) for r in spark.read.parquet(out).collect())
+        stream.late_window_counts(spark, landing, out, ck, 5, 1)
+    got = sorted((r["area"], r["day"].day, r["n"], r["dropped"], r["closed"]) for r in stream.late_window_counts_result(spark, out).collect())
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # Days 1 and 2 close when day 20 arrives, so the late day-1 row is dropped;
-    # day 20 closes when day 25 arrives (its end is five days past day 20's end).
-    assert got == [("A", 1, 2), ("A", 20, 1), ("B", 2, 1)]
+    # The second arrival closes all days up to the 15th although one of its rows lies far ahead,
+    # so the late row of day 1 is dropped and all others count.
+    assert got == [("A", 1, 2, 1, True), ("A", 20, 3, 0, False), ("A", 25, 1, 0, False), ("A", 31, 1, 0, False), ("B", 2, 1, 0, True)]
+
+
+def test_stream_reads_published_csv(spark, small_dir, tmp_path):
+    raw = sources.read_raw_incidents(spark, small_dir)
+    files = raw.drop("source_file").write.options(header=True, quote='"', escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    files.csv(str(tmp_path / "landing"))
+    stream.monthly_counts(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck"), file_format="csv")
+    want = months.monthly_counts(sources.load_incidents(spark, small_dir)).collect()
+    assert_same_rows([tuple(r) for r in stream.monthly_counts_result(spark, str(tmp_path / "out")).collect()], [tuple(r) for r in want])
 
 
 def test_stream_station_load_with_many_stations(spark, small_dir, tmp_path):
