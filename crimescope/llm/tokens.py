@@ -2,7 +2,9 @@
 
 A tokenizer that drops white space encodes every word by itself, so each
 distinct word is given to it once and the ids of a text are put together from
-those of its words.  Other tokenizers get the whole texts.  Either way the ids
+those of its words.  If it also parts letters from a comma or stop behind them,
+or ignores case, words that differ in these alone count as one.  Other
+tokenizers get the whole texts.  Either way the ids
 are those of ``Tokenizer.encode(text, add_special_tokens=False)``.
 """
 
@@ -10,6 +12,7 @@ import os
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pandas as pd
@@ -20,9 +23,12 @@ from crimescope.llm.words import Texts
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Strings whose ids a task keeps before it starts afresh.
-MEMO_STRINGS = 1 << 20
+MEMO_STRINGS = 3 << 19
 #: Strings given to a tokenizer at once, which bounds the memory for its answers.
-ENCODED_AT_ONCE = 1 << 14
+ENCODED_AT_ONCE = 1 << 12
+
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[list(ascii_letters.encode())] = _MARK[list(b",.")] = True
 
 
 def vocabulary_path(name: str = WORD_VOCABULARY, folder: str | None = None) -> str:
@@ -88,17 +94,38 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.by_word = self._ids(["a b", " \t\r\n"]) == [sum(self._ids(["a", "b"]), []), []]
+        single = dict(zip([*ascii_letters, ",", "."], self._ids([*ascii_letters, ",", "."]), strict=True))
+        pairs = [a + b for a in ascii_letters for b in ",."]
+        self.parts_marks = self._ids(pairs) == [single[a] + single[b] for a, b in pairs]
+        self.ignores_case = all(single[a] == single[a.lower()] for a in ascii_letters)
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.memo = Memo(self._ids)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    @staticmethod
+    def _cut_marks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words with a comma or stop behind a last letter as a string of its own, and each text's first string."""
+        last = texts.ends - 1
+        cut = _MARK[texts.data[last]] & _LETTER[texts.data[np.maximum(last - 1, 0)]] & (last > texts.starts)
+        after = np.concatenate([[0], np.cumsum(1 + cut)])
+        starts, ends = np.repeat(texts.starts, 1 + cut), np.repeat(texts.ends, 1 + cut)
+        marks = after[1:][cut] - 1
+        starts[marks] = ends[marks - 1] = last[cut]
+        return starts, ends, after[texts.first]
+
     def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and the bounds of the texts in them."""
         if self.by_word:
             texts = Texts(column)
-            ids, sizes = self.memo.look_up(texts, texts.starts, texts.ends)
-            counts = np.diff(np.concatenate([[0], np.cumsum(sizes)])[texts.first])
+            if self.ignores_case:
+                # Special tokens are told apart by case.
+                raw = texts.data.tobytes().lower()
+                texts.ignore_case(not any(token in raw for token in self.special))
+            starts, ends, first = self._cut_marks(texts) if self.parts_marks else (texts.starts, texts.ends, texts.first)
+            ids, sizes = self.memo.look_up(texts, starts, ends)
+            counts = np.diff(np.concatenate([[0], np.cumsum(sizes)])[first])
         else:
             found = self._ids([t or "" for t in column.to_pylist()])
             counts = np.fromiter(map(len, found), np.int64, len(found))

@@ -80,8 +80,7 @@ class Texts:
         data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
         self.data = data[offsets[0] : offsets[-1]] if len(offsets) else data[:0]
         self.bounds = offsets - offsets[0] if len(offsets) else np.zeros(1, np.int64)
-        self._codes = _LOWER_CODES if lower else _BYTE_CODES
-        self._sums = None
+        self.ignore_case(lower)
         self.is_word = ~_BLANK[self.data]
         begins, closes = self.is_word.copy(), self.is_word.copy()
         begins[1:] &= ~self.is_word[:-1]
@@ -96,6 +95,10 @@ class Texts:
     def __len__(self) -> int:
         return len(self.counts)
 
+    def ignore_case(self, lower: bool) -> None:
+        """Whether fingerprints take A-Z for a-z."""
+        self._codes, self._sums = _LOWER_CODES if lower else _BYTE_CODES, None
+
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit fingerprints of the byte ranges starts..ends of ``data``."""
         if self._sums is None:

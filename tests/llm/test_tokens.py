@@ -12,7 +12,7 @@ from crimescope.llm.tokens import Encoder, vocabulary_path
 
 TEXTS = [
     None, "", " \n", "Hello, World's  end", "ΑΣ ΑΣ. ΑΣΑ", "a b　c\u0085d ́e <|endoftext|>x", "don't 'll 've 123 ４５",
-    "x" * 5000, "é É É", "\U0001f600 \x1cq\x1f ﬁ İstanbul", "word " * 3000,
+    "Word, word. WORD,, Word.a a.,b ., , é, É. x, <|EndOfText|>, end.", "x" * 5000, "é É É", "\U0001f600 \x1cq\x1f ﬁ İstanbul", "word " * 3000,
 ]
 
 
@@ -20,9 +20,9 @@ TEXTS = [
 def test_ids_equal_those_of_whole_texts(name):
     encoder = Encoder(vocabulary_path(name))
     assert encoder.by_word == name.startswith("word")
-    for _ in range(2):  # the second time all words are known
-        ids, bounds = encoder.encode(pa.array(TEXTS, pa.string()), 7)
-        for i, text in enumerate(TEXTS):
+    for texts in (TEXTS[:5], TEXTS, TEXTS[::-1], [t for t in TEXTS if "<|" not in (t or "")]):  # later all words are known
+        ids, bounds = encoder.encode(pa.array(texts, pa.string()), 7)
+        for i, text in enumerate(texts):
             want = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
             assert ids[bounds[i] : bounds[i + 1]].tolist() == [*want, 7]
 
