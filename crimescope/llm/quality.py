@@ -30,7 +30,7 @@ RULES = {
     "few_words": "n_words < 10",
     "repeated_passages": "100 * n_repeat_words > 20 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "n_dup_lines > 2 and 10 * n_dup_lines > 3 * n_lines",
     "shouting": "n_upper > n_lower",
     "long_words": "word_chars > 40 * n_words",
 }
