@@ -2,9 +2,11 @@
 
 Vectors are cut into halves and each half is assigned to the nearest of its
 ``CENTROIDS`` centroids, so a pair of centroids names a cell.  A query visits
-cells in the order of their summed distance, taken from a heap that grows along
-the two sorted lists of centroids, until the cells seen hold ``SHARE`` of all
-vectors; only the entries of these cells are scored, with the original vectors.
+first the cells whose entries promise the largest inner products: those of its
+halves with the centroids, and more where entries lie far from their centroid,
+as long vectors do.  Cells are taken from a heap that grows along the two sorted
+lists of centroids, until the cells seen hold ``SHARE`` of all vectors; only the
+entries of these cells are scored, with the original vectors.
 
 The centroids are fitted on a sample of at most ``SAMPLE`` vectors; every vector
 is indexed.  Entries and queries are dealt into blocks of bounded size, however
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 CENTROIDS = 64
 SAMPLE = 20_000
 SHARE = 0.5
+#: Standard deviations above the mean at which the inner products of a cell are expected.
+DEVIATIONS = 2.0
 #: Entries that a query scores at least, or all there are.
 LEAST = 1024
 NEIGHBOURS = 20
@@ -55,10 +59,22 @@ def fit(points: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
     return centroids
 
 
+def spread(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For each centroid, the standard deviation of its points in a direction."""
+    own = nearest(points, centroids)
+    squares = np.bincount(own, ((points - centroids[own]) ** 2).mean(axis=1), len(centroids))
+    return np.sqrt(squares / np.maximum(np.bincount(own, minlength=len(centroids)), 1))
+
+
+def costs(points: np.ndarray, centroids: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    """For each point and centroid, the negative of the inner product that the best of its entries may reach."""
+    return -(points @ centroids.T) - DEVIATIONS * np.linalg.norm(points, axis=1)[:, None] * spreads
+
+
 def visit(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: int) -> np.ndarray:
-    """Cells by summed distance until they hold ``wanted`` entries, as flags.
+    """Cells by summed cost until they hold ``wanted`` entries, as flags.
 
-    ``first`` and ``second`` are the distances to the centroids of the two halves;
+    ``first`` and ``second`` are the costs of the centroids of the two halves;
     ``sizes[i, j]`` is the number of entries in a cell."""
     rows, columns = np.argsort(first, kind="stable").tolist(), np.argsort(second, kind="stable").tolist()
     a, b, held = first[rows].tolist(), second[columns].tolist(), sizes[np.ix_(rows, columns)].tolist()
@@ -112,6 +128,7 @@ def search(rows: DataFrame, is_query: Column, key: str = "vec_id", vector: str =
     if not len(sample):  # a sample of very few rows can miss them all
         sample = matrix(usable.select("vector").limit(SAMPLE).toArrow()["vector"])
     first, second = fit(sample[:, :half], CENTROIDS), fit(sample[:, half:], CENTROIDS)
+    spreads = spread(sample[:, :half], first), spread(sample[:, half:], second)
 
     def indexed(batches):
         for batch in batches:
@@ -132,8 +149,8 @@ def search(rows: DataFrame, is_query: Column, key: str = "vec_id", vector: str =
         for batch in batches:
             if len(batch):
                 points = matrix(batch.column("vector"))
-                away = [(c**2).sum(axis=1) - 2 * p @ c.T for p, c in ((points[:, :half], first), (points[:, half:], second))]
-                cells = [np.packbits(visit(a, b, sizes, wanted)).tobytes() for a, b in zip(*away, strict=True)]
+                both = costs(points[:, :half], first, spreads[0]), costs(points[:, half:], second, spreads[1])
+                cells = [np.packbits(visit(a, b, sizes, wanted)).tobytes() for a, b in zip(*both, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"), pa.array(cells, pa.binary())], ["id", "vector", "cells"])
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

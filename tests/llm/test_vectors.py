@@ -50,6 +50,17 @@ def test_recall_in_several_blocks(spark, data_root, monkeypatch):
     assert np.mean(hits) >= 0.9
 
 
+@pytest.mark.parametrize("sigma", [0.2, 0.5, 1.5])
+def test_recall_among_vectors_of_unequal_length(spark, data_root, monkeypatch, sigma):
+    monkeypatch.setattr(vectors, "LEAST", 20)
+    table = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", "embedding").collect()
+    lengths = np.exp(np.random.default_rng(5).normal(0, sigma, len(table)))
+    rows = [(r.vec_id, [x * float(n) for x in r.embedding]) for r, n in zip(table, lengths, strict=True)]
+    found = answers(vectors.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).collect())
+    hits = [len({n[0] for n in found[q]} & {n[0] for n in near}) / 20 for q, near in brute(rows)]
+    assert np.mean(hits) >= 0.9
+
+
 def test_cells_come_in_order_of_summed_distance():
     rng = np.random.default_rng(3)
     a, b, sizes = rng.random(9), rng.random(7), rng.integers(0, 5, (9, 7))
