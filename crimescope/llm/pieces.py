@@ -1,18 +1,26 @@
 """SentencePiece models: texts to pieces and back.
 
-A text is cut into the pieces with the largest sum of scores.  An Aho-Corasick
-automaton over all pieces reads it once; at each position its output links give
-every piece that ends there, longest first, and each of them may improve the
-best score of a cut at that position.  Characters that no piece covers are
-written as their UTF-8 bytes.
+The ids are those of the library.  An Aho-Corasick automaton over all pieces
+reads a text once; at each position its output links give every piece that ends
+there, longest first.  What is taken depends on the kind of model:
+
+* BPE models join neighbours, the best score first.  Just one piece at a position
+  stays apart from the piece before it under these merges, and it is the last one
+  of the text up to there.
+* Unigram models take the pieces with the largest sum of scores, so each piece may
+  improve the best score of a cut at that position.
+
+Characters that no piece covers are written as their UTF-8 bytes.
 
 No piece of the usual models goes on after a blank, so the texts are cut before
 blanks first and each distinct string is segmented once per task.  Null and
 empty texts have no pieces.
 """
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -20,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from crimescope.llm.tokens import Memo, gather, vocabulary_path
 from crimescope.llm.words import Texts, blocks
@@ -28,6 +36,47 @@ from crimescope.llm.words import Texts, blocks
 PIECE_MODEL = "piece_bpe_32k.model"
 #: How models write a blank, and how much worse than any piece an unknown character is.
 BLANK, UNKNOWN_PENALTY = "▁", 10.0
+#: Pairs of pieces whose merges a task keeps in mind.
+PAIRS = 1 << 17
+_CHARACTER = (-1, "", "")
+
+
+class Merges:
+    """The merges of a BPE model, from the scores of its pieces."""
+
+    def __init__(self, scores: dict[str, float]):
+        places = {score: 2 * i for i, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self.ranks = {piece: places[score] for piece, score in scores.items()}
+        #: When each piece is made, and of which two; pieces that no merges lead to are left out.
+        self.made = {piece: (self.ranks[piece], *halves) for piece in scores if len(piece) > 1 and (halves := self._halves(piece))}
+        self.apart = lru_cache(PAIRS)(self._apart)
+
+    def _halves(self, piece: str) -> list[str] | None:
+        parts = list(piece)
+        while len(parts) > 2:
+            ranks = [self.ranks.get(a + b, math.inf) for a, b in pairwise(parts)]
+            first = min(ranks)
+            if first == math.inf:
+                return None
+            i = ranks.index(first)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    def _apart(self, left: str, right: str) -> bool:
+        """Whether two neighbouring pieces stay as they are.
+
+        Their own merges are undone, the last one first; none across them may come
+        before the one undone.  Of equal merges the left one comes first."""
+        ranks, made, limit = self.ranks, self.made, math.inf
+        while ranks.get(left + right, math.inf) >= limit:
+            a, b = made.get(left, _CHARACTER), made.get(right, _CHARACTER)
+            if a[0] > b[0]:
+                limit, left = a[0], a[2]
+            elif b[0] >= 0:
+                limit, right = b[0] + 1, b[1]
+            else:
+                return True
+        return False
 
 
 class Pieces:
@@ -37,7 +86,7 @@ class Pieces:
         model = SentencePieceProcessor(model_file=path)
         self.normalize, self.unknown_id = model.normalize, model.unk_id()
         self.prefixed = model.normalize("a").startswith(BLANK)
-        self.automaton, self.bytes, written, scores, self.cuts = ahocorasick.Automaton(), {}, [], [0.0], True
+        self.automaton, self.bytes, written, scores, ids, self.cuts = ahocorasick.Automaton(), {}, [], {}, {}, True
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i).replace(BLANK, " ")
             if model.is_byte(i):
@@ -46,28 +95,50 @@ class Pieces:
             elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
                 written.append(b"")
             else:
-                self.automaton.add_word(piece, (len(piece), model.get_score(i), i))
                 written.append(piece.encode())
-                scores.append(model.get_score(i))
+                scores[piece], ids[piece] = model.get_score(i), i
                 self.cuts &= " " not in piece.lstrip(" ")
+        self.unknown_score = min([0.0, *scores.values()]) - UNKNOWN_PENALTY
+        trainer = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto()).trainer_spec
+        self.merges = Merges(scores) if trainer.model_type == trainer.BPE else None
+        for piece, score in scores.items():
+            if not self.merges or len(piece) == 1 or piece in self.merges.made:
+                self.automaton.add_word(piece, (len(piece), score, ids[piece], piece))
         self.automaton.make_automaton()
-        self.unknown_score = min(scores) - UNKNOWN_PENALTY
         self.written = np.frombuffer(b"".join(written), np.uint8)
         self.sizes = np.fromiter(map(len, written), np.int64, len(written))
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.memo = Memo(lambda texts: [self.segment(t) for t in texts])
 
-    def segment(self, text: str) -> list[int]:
-        """The best pieces of a normalised text."""
+    def _by_merges(self, text: str) -> list[tuple[int, int]]:
+        """For each position, where the last piece before it starts, and its id or -1."""
+        before, steps, apart = [""], [(0, -1)], self.merges.apart
+        for last, (size, _, piece, own) in self.automaton.iter(text):
+            while len(steps) <= last:
+                before.append(text[len(steps) - 1])
+                steps.append((len(steps) - 1, -1))
+            start = last + 1 - size
+            if len(steps) == last + 1 and (not start or apart(before[start], own)):
+                before.append(own)
+                steps.append((start, piece))
+        return steps
+
+    def _by_score(self, text: str) -> list[tuple[int, int]]:
+        """The same for the pieces with the largest sum of scores."""
         scores, steps = [0.0], [(0, -1)]
         unknown = self.unknown_score
-        for last, (size, score, piece) in self.automaton.iter(text):
+        for last, (size, score, piece, _) in self.automaton.iter(text):
             while len(scores) < last + 2:
                 steps.append((len(scores) - 1, -1))
                 scores.append(scores[-1] + unknown)
             total = scores[last + 1 - size] + score
             if total > scores[last + 1]:
                 scores[last + 1], steps[last + 1] = total, (last + 1 - size, piece)
+        return steps
+
+    def segment(self, text: str) -> list[int]:
+        """The pieces of a normalised text."""
+        steps = self._by_merges(text) if self.merges else self._by_score(text)
         while len(steps) < len(text) + 1:
             steps.append((len(steps) - 1, -1))
         at, found = len(text), []

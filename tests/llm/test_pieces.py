@@ -1,4 +1,6 @@
-"""Pieces against a plain best-score search and the library's own one; all texts are made up for the tests."""
+"""Pieces against the library's own ones and a plain best-score search; all texts are made up for the tests."""
+
+import random
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -43,19 +45,34 @@ def fields(raw):
         yield key >> 3, start, body, at
 
 
-def test_equals_the_library_with_the_same_scores(found):
-    """With its model type (field 3 of field 2) set to 1, the library searches by score as well."""
+@pytest.fixture(scope="module")
+def unigram(tmp_path_factory):
+    """The model file with its type (field 3 of field 2) set to 1: a unigram model with the same scores."""
     raw = bytearray(open(vocabulary_path(pieces.PIECE_MODEL), "rb").read())
     (trainer,) = [(body, end) for n, _, body, end in fields(bytes(raw)) if n == 2]
     (kind,) = [start for n, start, _, _ in fields(bytes(raw[trainer[0] : trainer[1]])) if n == 3]
     raw[trainer[0] + kind + 1] = 1
-    library = SentencePieceProcessor(model_proto=bytes(raw))
+    path = tmp_path_factory.mktemp("models") / "unigram.model"
+    path.write_bytes(raw)
+    return str(path)
+
+
+def test_equals_the_library(found):
+    library, draw = SentencePieceProcessor(model_file=vocabulary_path(pieces.PIECE_MODEL)), random.Random(2)
+    made_up = ["".join(draw.choices("aabeinorst  \t\n.,1ü梦๛", k=draw.randrange(60))) for _ in range(2000)]
+    for text in [*TEXTS, "The government's independent newspapers", *(c * n for c in " a-=" for n in range(40)), *made_up]:
+        assert found.segment(found.normalize(text).replace(pieces.BLANK, " ")) == library.encode(text)
+
+
+def test_unigram_model_equals_the_library(unigram):
+    library, found = SentencePieceProcessor(model_file=unigram), pieces.Pieces(unigram)
     for text in ["Hello world", "naïve café", "don't stop", "a b  c, d. The quick brown fox"]:
         assert found.segment(found.normalize(text).replace(pieces.BLANK, " ")) == library.encode(text)
 
 
-def test_equals_plain_search(found):
-    scores = {w: v[1:] for w, v in found.automaton.items()}
+def test_unigram_model_equals_plain_search(unigram):
+    found = pieces.Pieces(unigram)
+    scores = {w: v[1:3] for w, v in found.automaton.items()}
     for text in TEXTS:
         text = found.normalize(text).replace(pieces.BLANK, " ")[:80]
         best = [0.0] + [None] * len(text)
