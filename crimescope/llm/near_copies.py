@@ -14,7 +14,8 @@ through others, form a group.
 3. Within a family, pairs whose signatures agree in enough coordinates are
    confirmed on their full sets, unless they are connected already.
 
-Large families are compared block by block, so memory is bounded, and only links
+Large families are compared in blocks of bounded length, so memory is bounded
+but for single texts, and only links
 that connect something new are kept, fewer than there are documents.  Texts
 without words have no shingles and no links; a shorter text is one shingle.
 Rows with the same key are one document.  Rows without a key can only be copies.
@@ -25,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,8 @@ from crimescope.session import new_work_dir
 
 WORDS, SIMILARITY = 3, 0.85
 COORDINATES = 64
-FAMILY_BLOCK = 1024
+#: Texts of a family in a block, and their bytes, on average.
+FAMILY_BLOCK, FAMILY_BYTES = 1024, 8 << 20
 
 _FACTORS = np.random.default_rng(64).integers(0, 1 << 63, (2, COORDINATES), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -66,6 +69,16 @@ def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return found[fresh], np.searchsorted(owners[fresh], np.arange(len(texts) + 1))
 
 
+def sets_in_parts(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``shingle_sets``, with the words of about a megabyte in memory at a time."""
+    sets, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for start, stop in blocks(column):
+        found, bounds = shingle_sets(column.slice(start, stop - start), words)
+        sets.append(found)
+        sizes.append(np.diff(bounds))
+    return np.concatenate(sets), np.cumsum(np.concatenate(sizes))
+
+
 def signatures(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each set that isn't empty, the minimum of its fingerprints under every coordinate's order."""
     starts = bounds[:-1][np.diff(bounds) > 0]
@@ -76,7 +89,7 @@ def signatures(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def describe(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """``key``, ``n_shingles``, two fingerprints ``s1`` and ``s2`` of the whole set, and ``values``, its posting places."""
+    """``key``, ``n_shingles``, ``n_bytes`` of the text, two fingerprints ``s1`` and ``s2`` of the whole set, and ``values``, its posting places."""
     coordinate = mix(np.arange(COORDINATES, dtype=np.uint64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,11 +104,11 @@ def describe(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
                         whole[i, filled] = np.add.reduceat(mix(sets + np.uint64(i)), bounds[:-1][filled])
                 places = mix(signatures(sets, bounds) ^ coordinate).view(np.int64).ravel()
                 ends = np.concatenate([[0], np.cumsum(filled * COORDINATES)]).astype(np.int32)
-                columns = [part.column(0), pa.array(np.diff(bounds)), *(pa.array(w.view(np.int64)) for w in whole), pa.ListArray.from_arrays(pa.array(ends), pa.array(places))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "n_shingles", "s1", "s2", "values"])
+                columns = [part.column(0), pa.array(np.diff(bounds)), pc.binary_length(part.column(1)).cast(pa.int64()), *(pa.array(w.view(np.int64)) for w in whole), pa.ListArray.from_arrays(pa.array(ends), pa.array(places))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "n_shingles", "n_bytes", "s1", "s2", "values"])
 
     rows = docs.select(F.col(f"`{key}`").cast("long"), F.col(f"`{text}`").cast("string"))
-    return rows.mapInArrow(run, "key long, n_shingles long, s1 long, s2 long, values array<long>")
+    return rows.mapInArrow(run, "key long, n_shingles long, n_bytes long, s1 long, s2 long, values array<long>")
 
 
 def meet(sets: DataFrame, matches: int) -> DataFrame:
@@ -110,7 +123,7 @@ def meet(sets: DataFrame, matches: int) -> DataFrame:
 
 def confirm(keys: np.ndarray, column: pa.Array, side: np.ndarray, words: int, similarity: float) -> list[tuple[int, int]]:
     """Links that connect the texts of one block, or of two if ``side`` has both values: a tree for each group."""
-    sets, bounds = shingle_sets(column, words)
+    sets, bounds = sets_in_parts(column, words)
     marks, sizes, matches = signatures(sets, bounds), np.diff(bounds), least_matches(similarity)
     root, links = np.arange(len(keys)), []
     for i in range(len(keys) - 1):
@@ -129,10 +142,12 @@ def confirm(keys: np.ndarray, column: pa.Array, side: np.ndarray, words: int, si
     return links
 
 
-def link(docs: DataFrame, families: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Confirmed links between the sets of each family; ``docs`` has the columns ``key`` and ``text``."""
-    sizes = families.groupBy("root").agg(F.ceil((F.count("*") + 1) / FAMILY_BLOCK).cast("int").alias("n_blocks"))
-    members = families.union(families.select("root", "root").distinct()).join(sizes, "root")
+def link(docs: DataFrame, sets: DataFrame, families: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Confirmed links between the sets of each family; ``docs`` has the columns ``key`` and ``text``, ``sets`` ``key`` and ``n_bytes``."""
+    members = families.union(families.select("root", "root").distinct())
+    n_blocks = F.ceil(F.greatest(F.count("*") / FAMILY_BLOCK, F.sum("n_bytes") / FAMILY_BYTES, F.lit(1.0))).cast("int")
+    sizes = sets.select("key", "n_bytes").join(members.hint("merge"), F.col("key") == F.col("node")).groupBy("root").agg(n_blocks.alias("n_blocks"))
+    members = members.join(sizes, "root")
     members = members.withColumn("own", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
     # Members grow with the corpus, so they are dealt out with the texts at every size rather than copied to all tasks.
     rows = docs.join(members.hint("merge"), F.col("key") == F.col("node"))
@@ -160,7 +175,7 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int =
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     # A key with several texts connects the groups of all of them.
     copies = filled.join(firsts.select(*same, "first"), same).where("key != first").select(F.col("key").alias("node"), F.col("first").alias("hub"))
-    links = link(texts, families, words, similarity).union(copies)
+    links = link(texts, sets, families, words, similarity).union(copies)
     groups = components(links, f"{folder}/groups")
     named = filled.where("key is null").join(firsts.select(*same, "first"), same).select("key", "n_shingles", F.col("first").alias("node"))
     rows = sets.where("key is not null or n_shingles = 0").select("key", "n_shingles", F.col("key").alias("node")).union(named)

@@ -53,6 +53,20 @@ def test_large_family_in_blocks(spark, monkeypatch, block):
     assert {r.key: (r.n_shingles, r.component) for r in rows} == {k: v[:2] for k, v in want.items()}
 
 
+def test_blocks_of_long_texts_are_bounded_in_bytes(spark, monkeypatch):
+    compare, limit = near_copies.confirm, 400_000
+
+    def bounded(keys, column, *rest):
+        assert column.nbytes < limit
+        return compare(keys, column, *rest)
+
+    monkeypatch.setattr(near_copies, "confirm", bounded)
+    monkeypatch.setattr(near_copies, "FAMILY_BYTES", limit // 4, raising=False)
+    base = " ".join(f"w{i}" for i in range(1500))
+    docs = spark.createDataFrame([(k, f"{base} x{k}") for k in range(100)], "doc_id long, text string")
+    assert {r.component for r in near_copies.group(docs).collect()} == {0}
+
+
 def test_short_empty_null_and_repeated_rows(spark):
     rows = [(1, "A b"), (2, "a  B"), (3, "a b c"), (4, ""), (5, None), (6, "\n"), (7, "a"), (None, "a b"), (None, "q r s t"), (8, "x y z"), (8, "a b c")]
     docs = spark.createDataFrame([(k, t, 1, "e") for k, t in rows], "doc_id long, text string, key int, gone string")
