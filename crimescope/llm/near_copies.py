@@ -124,6 +124,9 @@ def meet(sets: DataFrame, matches: int) -> DataFrame:
 def confirm(keys: np.ndarray, column: pa.Array, side: np.ndarray, words: int, similarity: float) -> list[tuple[int, int]]:
     """Links that connect the texts of one block, or of two if ``side`` has both values: a tree for each group."""
     sets, bounds = sets_in_parts(column, words)
+    # A key that is in a family can also have a text without words.
+    filled = np.diff(bounds) > 0
+    keys, side, bounds = keys[filled], side[filled], np.append(bounds[:-1][filled], bounds[-1])
     marks, sizes, matches = signatures(sets, bounds), np.diff(bounds), least_matches(similarity)
     root, links = np.arange(len(keys)), []
     for i in range(len(keys) - 1):

@@ -79,6 +79,13 @@ def test_short_empty_null_and_repeated_rows(spark):
     assert near_copies.keep_one(docs.limit(0)).count() == 0
 
 
+def test_family_with_a_repeated_key_without_words(spark):
+    base = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, None), (1, f"{base} a"), (2, f"{base} b"), (2, ""), (3, f"{base} c")]
+    found = near_copies.group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.key, r.n_shingles, r.component) for r in found) == [(1, 0, 1), (1, 99, 1), (2, 0, 1), (2, 99, 1), (3, 99, 1)]
+
+
 def test_components_of_a_chain(spark, tmp_path):
     order = list(range(40))
     random.Random(1).shuffle(order)
