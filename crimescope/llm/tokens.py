@@ -26,6 +26,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 MEMO_STRINGS = 3 << 19
 #: Strings given to a tokenizer at once, which bounds the memory for its answers.
 ENCODED_AT_ONCE = 1 << 12
+#: Words put into one text for a tokenizer that encodes each by itself.
+WORDS_IN_LINE = 100
 
 _LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[list(ascii_letters.encode())] = _MARK[list(b",.")] = True
@@ -50,41 +52,71 @@ def from_binary(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarra
     return ids[offsets[0] // kind.itemsize : offsets[-1] // kind.itemsize], np.diff(offsets).astype(np.int64) // kind.itemsize
 
 
+class Grown:
+    """An array that grows at its end, with room to spare so that it is rarely copied."""
+
+    def __init__(self, kind: type):
+        self.room, self.size = np.zeros(1 << 10, kind), 0
+
+    def extend(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.room):
+            self.room = np.concatenate([self.room[: self.size], np.zeros(max(end, 2 * self.size) - self.size, self.room.dtype)])
+        self.room[self.size : end] = values
+        self.size = end
+
+
 class Memo:
-    """The ids of strings seen before, found by fingerprint."""
+    """The ids of strings seen before, found by fingerprint.
+
+    Fingerprints lie in several indexes.  New ones get an index of their own, which
+    takes up the ones before it that are no larger, so each is indexed few times."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
         self._forget()
 
     def _forget(self) -> None:
-        self.known = pd.Index(np.zeros(0, np.uint64))
-        self.sizes, self.starts = np.zeros(0, np.int32), np.zeros(0, np.int64)
-        self.flat = np.zeros(0, np.uint32)
+        self.indexes: list[tuple[int, pd.Index]] = []
+        self.sizes, self.starts, self.flat = Grown(np.int32), Grown(np.int64), Grown(np.uint32)
+
+    def _places(self, prints: np.ndarray) -> np.ndarray:
+        """Where the ids of each fingerprint are listed, -1 if nowhere."""
+        places, open_ = np.full(len(prints), -1), np.arange(len(prints))
+        for start, index in self.indexes:
+            found = index.get_indexer(prints[open_])
+            places[open_] = np.where(found < 0, -1, found + start)
+            open_ = open_[found < 0]
+        return places
 
     def _learn(self, prints: np.ndarray, strings: list[str]) -> None:
-        sizes, flat = [self.sizes], [self.flat]
-        for start in range(0, len(strings), ENCODED_AT_ONCE):
-            ids = self.encode(strings[start : start + ENCODED_AT_ONCE])
-            sizes.append(np.fromiter(map(len, ids), np.int32, len(ids)))
-            flat.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes[-1].sum())))
-        self.sizes, self.flat = np.concatenate(sizes), np.concatenate(flat)
-        self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
-        self.known = self.known.append(pd.Index(prints))
+        start, index = self.sizes.size, pd.Index(prints)
+        for i in range(0, len(strings), ENCODED_AT_ONCE):
+            ids, sizes = self.encode(strings[i : i + ENCODED_AT_ONCE])
+            self.starts.extend(self.flat.size + np.cumsum(sizes) - sizes)
+            self.sizes.extend(sizes)
+            self.flat.extend(ids)
+        while self.indexes and len(self.indexes[-1][1]) <= len(index):
+            start, before = self.indexes.pop()
+            index = before.append(index)
+        self.indexes.append((start, index))
 
     def look_up(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the byte ranges starts..ends of ``texts``, one after another, and their number in each."""
         codes, prints = pd.factorize(texts.fingerprints(starts, ends))
-        if len(self.known) > MEMO_STRINGS:
+        if self.sizes.size > MEMO_STRINGS:
             self._forget()
-        new = np.flatnonzero(self.known.get_indexer(prints) < 0)
+        places = self._places(prints)
+        new = np.flatnonzero(places < 0)
         if len(new):
             # Codes count up in the order of first occurrence.
             first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))[new]
             raw = texts.data.tobytes()
-            self._learn(prints[new], [raw[starts[i] : ends[i]].decode() for i in first])
-        place = self.known.get_indexer(prints)[codes]
-        return gather(self.flat, self.starts[place], self.sizes[place]), self.sizes[place]
+            places[new] = self.sizes.size + np.arange(len(new))
+            self._learn(prints[new], [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
+        places = places[codes]
+        sizes = self.sizes.room[places]
+        return gather(self.flat.room, self.starts.room[places], sizes), sizes
 
 
 class Encoder:
@@ -99,11 +131,26 @@ class Encoder:
         self.parts_marks = self._ids(pairs) == [single[a] + single[b] for a, b in pairs]
         self.ignores_case = all(single[a] == single[a.lower()] for a in ascii_letters)
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.memo = Memo(self._ids)
+        self.memo = Memo(self._word_ids)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after another, and their number in each.
+
+        Words are encoded a hundred at a time, as one text, which takes half the time."""
+        lines = [words[i : i + WORDS_IN_LINE] for i in range(0, len(words), WORDS_IN_LINE)]
+        found = self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)
+        sizes = np.fromiter((len(e) for e in found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32, int(sizes.sum()))
+        places = np.fromiter((start for e in found for start, _ in e.offsets), np.int64, len(ids))
+        # A line's ids are counted from its first character on, a word's from the blank before it.
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        ends = np.cumsum(lengths)
+        places += np.repeat(np.concatenate([[0], ends])[: len(words) : WORDS_IN_LINE], sizes)
+        return ids, np.bincount(np.searchsorted(ends, places, "right"), minlength=len(words))
+
     @staticmethod
     def _cut_marks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words with a comma or stop behind a last letter as a string of its own, and each text's first string."""
@@ -139,4 +186,6 @@ class Encoder:
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """The encoder of a tokenizer file, made once in each Python process."""
+    # A task has one core; threads of its own would wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)
