@@ -30,15 +30,9 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
 
 def usable_point(lat: Column | str, lon: Column | str) -> Column:
     """Both coordinates non-NULL, not NaN and each non-zero (no range check)."""
-    lat, lon = _col(lat), _col(lon)
-    return (
-        lat.isNotNull()
-        & lon.isNotNull()
-        & ~F.isnan(lat)
-        & ~F.isnan(lon)
-        & (lat != 0)
-        & (lon != 0)
-    )
+    # Each coordinate is named once, since a filter repeats the cast behind every mention.
+    known = [F.coalesce(F.nanvl(_col(c), F.lit(0.0)), F.lit(0.0)) != 0 for c in (lat, lon)]
+    return known[0] & known[1]
 
 
 def sql_double(value: float) -> str:

@@ -12,8 +12,8 @@ _WHOLE = r"^\s*[+-]?[0-9]+\s*$"
 # Finite decimal number: sign, digits and an optional fraction.
 _DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
-# What text_double reads: a decimal number, with an exponent or not, NaN or infinity.
-_DOUBLE = r"(?i)^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf(inity)?)\s*$"
+# What may stand around a number: blanks and control characters.
+_AROUND = "".join(map(chr, range(1, 33)))
 
 
 def _col(c: Column | str) -> Column:
@@ -35,7 +35,10 @@ def text_double(col: Column | str) -> Column:
     Forms that only programming languages know (``1d``, ``0x1p3``) are unreadable.
     """
     c = _col(col)
-    return F.when(c.rlike(_DOUBLE), c.try_cast("double"))
+    # The cast alone reads nearly every row; a pattern on each would cost more than the cast.
+    end = F.lower(F.substring(F.rtrim(c, F.lit(_AROUND)), -2, 2))
+    suffixed = (end.endswith("d") | end.endswith("f")) & (end != "nf")
+    return F.when(~(suffixed | c.contains("x") | c.contains("X")), c.try_cast("double"))
 
 
 def is_decimal_text(col: Column | str) -> Column:

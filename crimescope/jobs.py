@@ -10,7 +10,7 @@ session's shared ``spark.checkpoint.dir`` unless given a path.
 from pyspark.sql import DataFrame, SparkSession
 
 from crimescope import sources
-from crimescope.plans import approx, cleaning, daypart, income, locations, models, months, profiles, spatial, stations, trends
+from crimescope.plans import approx, cleaning, daypart, income, locations, models, months, profiles, series, sites, spatial, stations, trends
 from crimescope.sources.incidents import SOURCE_FILES
 
 
@@ -60,22 +60,20 @@ def top_months_sql(spark: SparkSession, folder: str) -> DataFrame:
 def convert_incidents_parquet(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the typed incidents as Parquet to ``out`` and read the copy back.
 
-    Without ``out`` the copy goes where ``top_months_parquet`` looks for it:
-    under the shared checkpoint folder, named by a fingerprint of the source
-    files.  It is converted again only when the source has changed.
+    ``out`` loses its earlier content.  Without it the copy is added to those
+    that ``top_months_parquet`` looks through for the newest: they lie under the
+    shared checkpoint folder, named by a fingerprint of the source files.
     """
     from crimescope.operators.partitioning import spread
 
-    if out is None:
-        out = typed_copy_path(spark, sources.table_path(folder, sources.INCIDENTS))
-        if sources.has_committed_output(spark, out):
-            return spark.read.parquet(out)
-    raw = spread(sources.read_raw_incidents(spark, folder))
-    return sources.convert_to_parquet(spark, sources.type_incidents(raw), out)
+    typed = sources.type_incidents(spread(sources.read_raw_incidents(spark, folder)))
+    if out is not None:
+        return sources.convert_to_parquet(spark, typed, out)
+    return sources.add_copy(typed, typed_copies_path(spark, sources.table_path(folder, sources.INCIDENTS)))
 
 
-def typed_copy_path(spark: SparkSession, source: str) -> str:
-    """Where the typed copy of the files under ``source``, as they are now, belongs."""
+def typed_copies_path(spark: SparkSession, source: str) -> str:
+    """Where typed copies of the files under ``source``, as they are now, belong."""
     from crimescope.session import shared_dir
 
     return f"{shared_dir(spark)}/crimescope/typed-incidents-{sources.source_fingerprint(spark, source)}"
@@ -85,10 +83,10 @@ def top_months_parquet(spark: SparkSession, folder: str, copy: str | None = None
     """Three busiest months per year, read from the typed Parquet copy.
 
     ``copy`` names a copy written by ``convert_incidents_parquet``; without
-    it the folder's current copy is used (and made if missing).
+    it the newest copy of the folder's incidents is used (and made if missing).
     """
-    typed = spark.read.parquet(copy) if copy else convert_incidents_parquet(spark, folder)
-    return months.top_months(typed)
+    copy = copy or sources.newest_copy(spark, typed_copies_path(spark, sources.table_path(folder, sources.INCIDENTS)))
+    return months.top_months(spark.read.parquet(copy) if copy else convert_incidents_parquet(spark, folder))
 
 
 # ---- income ----------------------------------------------------------------
@@ -415,6 +413,18 @@ def fill_locations(spark: SparkSession, folder: str) -> DataFrame:
     return locations.fill_locations(_incidents(spark, folder))
 
 
+def crime_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Series of like crimes that follow one another closely in place and time."""
+    from crimescope.session import new_work_dir
+
+    return series.crime_series(_incidents(spark, folder), new_work_dir(spark, "crime_series"))
+
+
+def station_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """What a further station in each reporting district would take off the way to incidents."""
+    return sites.station_sites(_incidents(spark, folder), _stations(spark, folder))
+
+
 # ---- further reports -------------------------------------------------------------
 
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:

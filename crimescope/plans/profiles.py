@@ -13,7 +13,7 @@ from crimescope.functions.dates import parse_report_date
 from crimescope.functions.numbers import decimal_text_value
 from crimescope.operators import profiling
 from crimescope.operators.topk import top_k
-from crimescope.sources.blocks import TYPED_BLOCKS_SQL
+from crimescope.sources.blocks import TYPED_BLOCKS_SQL, parse_feature
 from crimescope.sources.incidents import RAW_INCIDENT_COLUMNS, TYPED_INCIDENTS_SQL
 from crimescope.sources.income import TYPED_INCOME_SQL
 from crimescope.sources.stations import TYPED_STATIONS_SQL
@@ -98,7 +98,7 @@ def geojson_profile(features: DataFrame) -> DataFrame:
             )
         ),
     )
-    parsed = features.where(F.json_object_keys(f).isNotNull())
+    parsed = features.where(parse_feature("type: string").isNotNull())
     names = parsed.select(F.explode(F.flatten(F.filter(kinds, lambda a: a.isNotNull()))).alias("k"))
     return names.groupBy("k.kind", "k.name").agg(F.count(F.lit(1)).alias("n")).select("kind", "name", "n")
 

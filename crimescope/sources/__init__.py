@@ -30,7 +30,7 @@ from crimescope.sources.blocks import (
     load_blocks,
 )
 from crimescope.sources.inferred import infer_text_types, read_csv_inferred
-from crimescope.sources.parquet import write_parquet, convert_to_parquet, source_fingerprint, has_committed_output
+from crimescope.sources.parquet import write_parquet, convert_to_parquet, source_fingerprint, has_committed_output, add_copy, newest_copy
 
 __all__ = [
     "table_path",
@@ -64,4 +64,6 @@ __all__ = [
     "convert_to_parquet",
     "source_fingerprint",
     "has_committed_output",
+    "add_copy",
+    "newest_copy",
 ]

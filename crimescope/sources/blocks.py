@@ -44,13 +44,15 @@ def parse_feature(schema: str) -> Column:
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     elements = F.from_json(F.concat(F.lit("["), F.col("feature"), F.lit("]")), f"array<struct<{schema}>>", strict)
-    return F.when(F.size(elements) == 1, elements[0])
+    # Bound to a name, so that one parse serves the test and the value.
+    return F.transform(F.array(elements), lambda found: F.when(F.size(found) == 1, found[0]))[0]
 
 
 def type_blocks(features: DataFrame) -> DataFrame:
     """zip (ZCTA20 text), pop (POP20) and households (HOUSING20) per feature line."""
     props = parse_feature(PROPERTIES_SCHEMA).getField("properties")
-    return features.select(props.alias("p")).select(
+    # Filters on the parsed fields stay above a generator; pushed below it, they would parse each line again.
+    return features.select(F.explode_outer(F.array(props)).alias("p")).select(
         F.col("p.ZCTA20").alias("zip"),
         whole_int(F.col("p.POP20")).alias("pop"),
         whole_int(F.col("p.HOUSING20")).alias("households"),

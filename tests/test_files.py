@@ -36,9 +36,19 @@ def test_reports_from_files_equal_those_from_tables(spark, small_dir, tmp_path):
 
 
 def test_report_reads_the_copy_that_the_conversion_left(spark, small_dir):
-    first = jobs.convert_incidents_parquet(spark, small_dir).inputFiles()
-    assert jobs.convert_incidents_parquet(spark, small_dir).inputFiles() == first
-    assert jobs.top_months_parquet(spark, small_dir).inputFiles() == first
+    first = jobs.convert_incidents_parquet(spark, small_dir)
+    second = jobs.convert_incidents_parquet(spark, small_dir)
+    assert not set(first.inputFiles()) & set(second.inputFiles())
+    assert jobs.top_months_parquet(spark, small_dir).inputFiles() == second.inputFiles()
+    # Readers of the earlier copy still find it.
+    assert first.count() == second.count()
+
+
+def test_a_copy_counts_once_its_write_has_ended(spark, tmp_path):
+    assert sources.newest_copy(spark, str(tmp_path / "none")) is None
+    sources.add_copy(spark.range(3), str(tmp_path))
+    (tmp_path / "99999999999999999999-unfinished").mkdir()
+    assert spark.read.parquet(sources.newest_copy(spark, str(tmp_path))).count() == 3
 
 
 def test_three_hundred_centres(spark):

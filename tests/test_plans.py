@@ -25,6 +25,12 @@ def test_top_months_limits_each_year_before_the_window_shuffle(spark, small_dir)
     assert _read_schemas(plan) == ["date_occ:string"]
 
 
+def test_each_row_is_parsed_once(spark, small_dir):
+    assert _plan(jobs.per_capita_income(spark, small_dir)).count("from_json") == 1
+    condition = next(line for line in _plan(jobs.valid_coordinates(spark, small_dir)).splitlines() if "Filter" in line)
+    assert condition.count("try_cast") + condition.count("cast(") <= 2 and "RLIKE" not in condition
+
+
 def test_per_capita_aggregates_blocks_before_the_join(spark, small_dir):
     plan = _plan(jobs.per_capita_income(spark, small_dir))
     join_at = plan.index("Join")

@@ -92,8 +92,8 @@ def test_per_capita_income(spark, strategy):
 
 
 def test_join_strategy_picks_operator(spark):
-    blocks = spark.createDataFrame([("90001", 100, 40)], BLOCKS)
-    inc = spark.createDataFrame([("90001", 60000)], INCOME)
+    blocks = spark.createDataFrame([("90755", 830, 290)], BLOCKS)
+    inc = spark.createDataFrame([("90755", 71300)], INCOME)
     expect = {
         "broadcast": "BroadcastHashJoin",
         "merge": "SortMergeJoin",
