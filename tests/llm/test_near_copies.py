@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from crimescope.llm import graphs, near_copies
+from crimescope.llm import near_copies
+from crimescope.operators import graphs
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
