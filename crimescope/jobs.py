@@ -7,10 +7,10 @@ copy, the upsert store, quarantine folders, stream sinks) write under the
 session's shared ``spark.checkpoint.dir`` unless given a path.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crimescope import sources
-from crimescope.plans import approx, cleaning, daypart, income, locations, models, months, profiles, series, sites, spatial, stations, trends
+from crimescope.plans import approx, cleaning, daypart, habits, income, locations, models, months, profiles, series, shifts, sites, spatial, stations, trends
 from crimescope.sources.incidents import SOURCE_FILES
 
 
@@ -425,6 +425,29 @@ def station_sites(spark: SparkSession, folder: str) -> DataFrame:
     return sites.station_sites(_incidents(spark, folder), _stations(spark, folder))
 
 
+def mo_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of modus-operandi codes that keep occurring together."""
+    return habits.mo_patterns(_raw(spark, folder))
+
+
+def volume_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods between lasting changes in the level of crime, per area."""
+    return shifts.volume_shifts(_incidents(spark, folder))
+
+
+def incremental_profile(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Profile of every raw incident column, per source file and for all; files in the ``store`` aren't read again."""
+    from crimescope.operators import running_profile
+    from crimescope.session import new_work_dir
+
+    store, raw = store or new_work_dir(spark, "profiles"), _raw(spark, folder)
+    known = running_profile.profiled_files(spark, store)
+    for name in sorted({r.source_file for r in raw.select("source_file").distinct().collect()} - known):
+        columns = [c for c in raw.columns if c != "source_file"]
+        sources.add_copy(running_profile.profile_file(raw.where(F.col("source_file") == name), columns, name), store)
+    return running_profile.whole_profile(spark, store)
+
+
 # ---- further reports -------------------------------------------------------------
 
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
