@@ -41,8 +41,9 @@ PATTERNS = {
 _APART = r"(?<![\p{L}\p{M}\p{N}@._%+-])", r"(?![\p{L}\p{M}\p{N}@]|[._%+-]++[\p{L}\p{N}])"
 WORD = r"\p{L}[\p{L}\p{M}]++".join(_APART)
 
-#: Slots in which words are looked up before they are compared.
-SLOTS = 1 << 17
+#: Slots in which words are looked up before they are compared, 64 to a number.  Plans hold
+#: them all, and the driver keeps plans as text, so there can't be many more.
+SLOTS = 1 << 16
 
 
 def _digits(value: Column) -> Column:
@@ -119,10 +120,11 @@ def _slot(word: Column) -> Column:
 
 def _sieve(terms: DataFrame) -> Callable[[Column], Column]:
     """A test that all words of ``terms`` pass, and few others; its size doesn't depend on theirs."""
-    slots = bytearray(SLOTS)
-    for row in terms.select(_slot(F.col("term")).alias("slot")).distinct().collect():
-        slots[row.slot] = 1
-    return lambda word: F.substring(F.lit(bytes(slots)), _slot(word) + 1, F.lit(1)) == F.lit(b"\1")
+    slot = _slot(F.col("term"))
+    bits = terms.groupBy(F.shiftright(slot, 6).alias("number")).agg(F.bit_or(F.expr("shiftleft(1L, pmod(xxhash64(lower(term)), 64))")).alias("bits"))
+    numbers = dict(bits.collect())
+    held = F.lit([numbers.get(i, 0) for i in range(SLOTS // 64)]).cast("array<long>")
+    return lambda word: F.getbit(F.get(held, F.shiftright(_slot(word), 6)), _slot(word).bitwiseAND(F.lit(63))) == 1
 
 
 def revealing_words(texts: DataFrame, entities: DataFrame, length: int, folder: str) -> DataFrame:
