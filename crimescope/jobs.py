@@ -10,7 +10,8 @@ session's shared ``spark.checkpoint.dir`` unless given a path.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crimescope import sources
-from crimescope.plans import approx, cleaning, daypart, habits, income, locations, models, months, profiles, series, shifts, sites, spatial, stations, trends
+from crimescope.plans import approx, cleaning, daypart, doubles, habits, income, locations, models, months, profiles, release
+from crimescope.plans import series, shifts, sites, spatial, stations, surges, trends
 from crimescope.sources.incidents import SOURCE_FILES
 
 
@@ -435,6 +436,21 @@ def volume_shifts(spark: SparkSession, folder: str) -> DataFrame:
     return shifts.volume_shifts(_incidents(spark, folder))
 
 
+def recent_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Where incidents have lately become more frequent than the place's usual share explains."""
+    return surges.recent_hotspots(_incidents(spark, folder))
+
+
+def double_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of record numbers that may stand for one incident."""
+    return doubles.double_reports(_incidents(spark, folder))
+
+
+def anonymous_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents for publication, with details that at least ten records share."""
+    return release.anonymous_release(_incidents(spark, folder))
+
+
 def incremental_profile(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Profile of every raw incident column, per source file and for all; files in the ``store`` aren't read again."""
     from crimescope.operators import running_profile

@@ -33,11 +33,13 @@ Where the station array comes from is the plan choice:
   paired with the points by the requested strategy -- ``broadcast`` plans a
   broadcast nested loop join, ``shuffle_replicate_nl`` a cartesian product
   with a one-row side.  The array's length is checked before it is built.
-* Grid (no strategy, more stations than the inline limit): an exact search
-  over a grid of station cells (see ``operators.grid_nearest``), so the work
-  per point stays small however many stations there are.
+* Indexed (no strategy, more stations than the inline limit): each task holds a
+  spatial index of the stations, up to a limit in bytes (see
+  ``operators.station_index``).
+* Grid (no strategy, stations beyond that limit): an exact search over a grid
+  of station cells (see ``operators.grid_nearest``).
 
-The inline and joined plans neither group by point nor shuffle
+The inline, joined and indexed plans neither group by point nor shuffle
 point-station pairs; the grid plan groups only each point's candidates from
 nearby cells.
 """
@@ -49,6 +51,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from crimescope.functions.geo import haversine_km, haversine_sql, sql_double
 from crimescope.operators.grid_nearest import grid_assign
 from crimescope.operators.joins import normalize_strategy, with_strategy
+from crimescope.operators.station_index import index_assign, index_fits
 
 # Station tables up to this many rows are unrolled into per-station columns.
 MAX_INLINE_STATIONS = 64
@@ -238,10 +241,11 @@ def assign_nearest(
                 return _no_station(points)
             lits = _literals([(r[0], float(r[1]), float(r[2])) for r in rows])
             return _assign(points, _literal_array(lits), len(lits), lat, lon, lits)
-    if s is None and not points.isStreaming:
-        # Too many stations to inline: exact grid search, no per-point scan of all stations.
-        return grid_assign(points, usable.select("division", "lat", "lon"), lat, lon)
-    if s is None:
+        if index_fits(usable):
+            return index_assign(points, usable, lat, lon)
+        if not points.isStreaming:
+            # Too many stations for one task: exact grid search.
+            return grid_assign(points, usable.select("division", "lat", "lon"), lat, lon)
         # A stream cannot run the grid search's passes; pair with the broadcast array.
         s = "broadcast"
     n = usable.limit(MAX_ARRAY_STATIONS + 1).count()
