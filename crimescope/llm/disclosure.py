@@ -163,7 +163,8 @@ def find(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text")
 
     likely = rows.withColumn("words", F.array_distinct(F.filter(_words(F.col("text")), _sieve(terms)))).where(F.size("words") > 0)
     spans = _locate(likely.withColumn("pattern", _any_of(F.col("words"))), F.col("pattern"), "spans", lambda value: F.lit(True))
-    spans = spans.select("key", "print", F.explode("spans").alias("m")).withColumn("term", F.lower("m.value")).join(terms, "term")
+    # A plain explode would add a filter on the spans, which repeats the whole search for every match.
+    spans = spans.select("key", "print", F.explode_outer("spans").alias("m")).where("m IS NOT NULL").withColumn("term", F.lower("m.value")).join(terms, "term")
     # Rows with equal keys and texts have the same words, so these are kept once.
     found = spans.groupBy("key", "print").agg(F.collect_set(F.struct("m.value", "m.start", "m.end", "told")).alias("term"))
     return forms.join(found, ["key", "print"], "left").withColumn("term", F.coalesce("term", F.array()))
