@@ -6,6 +6,9 @@ bits of all rules that a document fails.  A policy is a named, versioned set of
 rules, so applying one (or asking what each of its rules costs) is bit
 arithmetic on the ledger and never reads the texts again.
 
+Texts in any script are judged alike: rules on letters look at ASCII letters, so
+they apply only to texts that mostly consist of these.
+
 Null and empty texts measure zero everywhere.  Documents with equal ids are
 judged one by one, each row for itself.
 """
@@ -33,11 +36,15 @@ RULES = {
     "repeated_lines": "n_dup_lines > 2 and 10 * n_dup_lines > 3 * n_lines",
     "shouting": "n_upper > n_lower",
     "long_words": "word_chars > 40 * n_words",
+    "mostly_capitals": "n_upper > n_lower and 2 * n_upper > word_chars",
+    "long_latin_words": "word_chars > 40 * n_words and 2 * (n_upper + n_lower) > word_chars",
 }
 POLICIES = {
     "base-1": ("few_words", "repeated_passages"),
     "standard-1": ("few_words", "repeated_passages", "symbols", "repeated_lines", "shouting", "long_words"),
+    "standard-2": ("few_words", "repeated_passages", "symbols", "repeated_lines", "mostly_capitals", "long_latin_words"),
 }
+STANDARD = "standard-2"
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -81,8 +88,10 @@ def measure_texts(column: pa.Array) -> dict[str, np.ndarray]:
 
 
 def ledger(docs: DataFrame, text: str = "text", carry: list[str] | None = None, into: str = "quality") -> DataFrame:
-    """``carry`` (all columns unless given) with a struct column ``into``: the measurements and ``failed``, the failure bits."""
-    carry = docs.columns if carry is None else carry
+    """``carry`` (all columns unless given) with a struct column ``into``: the measurements and ``failed``, the failure bits.
+
+    ``into`` takes the place of a column that is already called so."""
+    carry = [c for c in (docs.columns if carry is None else carry) if c.lower() != into.lower()]
     fields = [StructField(m, LongType()) for m in MEASURES]
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +131,7 @@ def ablation(rows: DataFrame, policy: str, column: str = "quality") -> DataFrame
     return rows.agg(*counts, *alone).selectExpr(f"stack({len(POLICIES[policy])}, {names}) AS (rule, n_failed, n_only)")
 
 
-def keep_good(docs: DataFrame, policy: str = "standard-1", text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, policy: str = STANDARD, text: str = "text") -> DataFrame:
     """The documents that pass the policy, with the columns they came with."""
     column = free_name(docs, "quality")
     return ledger(docs, text, into=column).where(passes(policy, column)).drop(column)
@@ -136,6 +145,6 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         *[F.col("quality")[m].alias(m) for m in MEASURES[:5]],
         (~passes("base-1")).alias("base_failed"),
-        passes("standard-1").alias("kept"),
+        passes(STANDARD).alias("kept"),
         F.col("quality")["failed"].alias("failed_rules"),
     )

@@ -60,6 +60,15 @@ def test_clashing_columns_ablation_and_empty(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_rules_on_letters_are_fair_to_other_scripts(spark):
+    russian = "Учёные из NASA рассказали сегодня о новых снимках далёкой планеты и её спутников"
+    chinese = " ".join("研究人员今天公布了新的照片" * 5 + str(i) for i in range(12))
+    shouting = "BUY THIS NOW AND SAVE A LOT OF MONEY ON ALL THE THINGS"
+    docs = spark.createDataFrame([(1, russian, 0), (2, chinese, 0), (3, shouting, 0), (4, "x" * 900 + " a b c d e f g h i j", 0)], "id long, text string, Quality int")
+    assert {r.id for r in quality.keep_good(docs).collect()} == {1, 2}
+    assert quality.ledger(docs).columns == ["id", "text", "quality"]
+
+
 @pytest.mark.parametrize("policy", quality.POLICIES)
 def test_policies_name_known_rules(policy):
     assert quality.policy_mask(policy) > 0
