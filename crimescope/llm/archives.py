@@ -9,6 +9,12 @@ Pages with equal contents are stored once: the one with the largest id is a
 response, the others are revisits that refer to it.  Null contents count as
 empty, pages without an id are revisits of any page with an id, and pages that
 share an id and contents are all responses.  An empty table gives no archives.
+
+URLs are archived as they are, but for characters that no URL may hold, which are
+percent-encoded; a null URL is archived as about:blank and read as null.  Archives
+made elsewhere can be read too: with several record files, plain or compressed
+indexes whose lines start with a sort key and a date, and unlisted records between
+the listed ones.
 """
 
 import base64
@@ -16,7 +22,6 @@ import gzip
 import hashlib
 import json
 import struct
-import zlib
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote, unquote
@@ -36,6 +41,7 @@ REVISIT_BYTES = 0
 ARCHIVE_BYTES = 256 << 20
 RANGE_BYTES = 4 << 20
 PAGE_URN = "urn:page:"
+NO_URL = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = "page_id string, record_type string, refers_to string, url string, payload_bytes long, payload_digest string, payload binary"
 
@@ -57,7 +63,7 @@ def record(page: str | None, url: str | None, payload: bytes, digest: str, refer
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<{PAGE_URN}{quote(page or '')}>",
         "WARC-Date": date,
-        "WARC-Target-URI": quote(url or "about:blank", safe=":/?#[]@!$&'()*+,;=%"),
+        "WARC-Target-URI": quote(url or NO_URL, safe=":/?#[]@!$&'()*+,;=%"),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(body)),
@@ -86,7 +92,7 @@ def write_archives(found: DataFrame, folder: str, date: str | None = None) -> Da
                     digest = base64.b32encode(bytes.fromhex(row["digest"])).decode()
                     stored = gzip.compress(record(row["page"], row["url"], row["payload"], digest, row["refers_to"], date), 6, mtime=0)
                     records.write(stored)
-                    index.append(json.dumps({"url": row["url"], "digest": digest, "offset": at, "length": len(stored)}))
+                    index.append(json.dumps({"url": row["url"], "digest": digest, "filename": RECORDS.split("/")[1], "offset": at, "length": len(stored)}))
                     at += len(stored)
                     row = next(rows, None) if at < ARCHIVE_BYTES else None
             with package.open(INDEX, "w", force_zip64=True) as lines:
@@ -134,52 +140,74 @@ def members(read_at: Callable[[int, int], bytes], size: int) -> dict[str, tuple[
     return found
 
 
+def list_records(read_at: Callable[[int, int], bytes], size: int) -> list[tuple[int, int]]:
+    """Offset and length of every record that the indexes of an archive list, in file order."""
+    inside, places = members(read_at, size), set()
+    for name, (at, length) in inside.items():
+        if not name.startswith("indexes/") or not name.endswith((".cdxj", ".cdx", ".cdx.gz", ".cdxj.gz")):
+            continue
+        lines = read_at(length, at)
+        for line in (gzip.decompress(lines) if name.endswith(".gz") else lines).splitlines():
+            if b"{" in line:  # a sort key and a date may stand before the entry
+                place = json.loads(line[line.index(b"{") :])
+                base, _ = inside["archive/" + place["filename"]]
+                places.add((base + int(place["offset"]), int(place["length"])))
+    return sorted(places)
+
+
 def list_ranges(archives: DataFrame) -> DataFrame:
-    """Byte ranges of some megabytes that hold whole records, from the indexes of the archives."""
+    """Byte ranges of some megabytes from the indexes of the archives: ``start``, and the places of whole records in them."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uri in batch.column(0).to_pylist():
                 fs, path = locate(uri)
                 with fs.open_input_file(path) as f:
-                    inside = members(f.read_at, f.size())
-                    base, (at, size) = inside[RECORDS][0], inside[INDEX]
-                    ranges, start, end = [], 0, 0
-                    for line in f.read_at(size, at).splitlines():
-                        place = json.loads(line)
-                        if place["offset"] + place["length"] - start > RANGE_BYTES and end > start:
-                            ranges.append((base + start, end - start))
-                            start = place["offset"]
-                        end = place["offset"] + place["length"]
-                    ranges.append((base + start, end - start))
-                starts, sizes = zip(*ranges, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array([uri] * len(ranges)), pa.array(starts), pa.array(sizes)], ["archive", "start", "size"])
-
-    return archives.select("archive").mapInArrow(listed, "archive string, start long, size long")
-
-
-def parse(stored: bytes) -> Iterator[dict]:
-    """The records of a range, with the columns of ``RECORD_SCHEMA``."""
-    while stored:
-        stream = zlib.decompressobj(31)
-        raw, stored = stream.decompress(stored), stream.unused_data
-        head, _, body = raw.partition(b"\r\n\r\n")
-        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        http, _, payload = body[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-        sizes = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
-        page = lambda name: unquote(fields[name][1:-1].removeprefix(PAGE_URN)) or None if name in fields else None
-        digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
-        if kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-            raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-        yield {
-            "page_id": page("WARC-Record-ID"),
-            "record_type": kind,
-            "refers_to": page("WARC-Refers-To"),
-            "url": unquote(fields["WARC-Target-URI"]),
-            "payload_bytes": int(sizes["Content-Length"]),
-            "payload_digest": digest,
-            "payload": payload if kind == "response" else None,
-        }
+                    places = list_records(f.read_at, f.size())
+                ranges = []
+                for at, length in places:
+                    if not ranges or at + length - ranges[-1]["start"] > RANGE_BYTES:
+                        ranges.append({"archive": uri, "start": at, "offsets": [], "lengths": []})
+                    ranges[-1]["offsets"].append(at - ranges[-1]["start"])
+                    ranges[-1]["lengths"].append(length)
+                yield pa.RecordBatch.from_pylist(ranges, schema)
+
+    numbers = pa.list_(pa.int64())
+    schema = pa.schema({"archive": pa.string(), "start": pa.int64(), "offsets": numbers, "lengths": numbers})
+    return archives.select("archive").mapInArrow(listed, "archive string, start long, offsets array<long>, lengths array<long>")
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """The header lines after the first, names in lower case."""
+    pairs = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _page(name: str | None) -> str | None:
+    return unquote(name.strip("<>").removeprefix(PAGE_URN)) or None if name else None
+
+
+def parse(stored: bytes) -> dict:
+    """A compressed record, with the columns of ``RECORD_SCHEMA``."""
+    head, _, body = gzip.decompress(stored).partition(b"\r\n\r\n")
+    fields, http = _fields(head), {}
+    payload = body[: int(fields["content-length"])]
+    if fields.get("content-type", "").startswith("application/http"):
+        lines, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(lines)
+    kind, digest, url = fields["warc-type"], fields.get("warc-payload-digest"), fields.get("warc-target-uri", NO_URL).strip("<>")
+    if kind == "response" and digest and digest.startswith("sha1:") and "transfer-encoding" not in http:
+        if base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest.removeprefix("sha1:"):
+            raise ValueError(f"damaged record {fields['warc-record-id']}")
+    return {
+        "page_id": _page(fields["warc-record-id"]),
+        "record_type": kind,
+        "refers_to": _page(fields.get("warc-refers-to")),
+        "url": None if url == NO_URL else url,
+        "payload_bytes": int(http.get("content-length", 0)) if kind == "revisit" else len(payload),
+        "payload_digest": digest and digest.removeprefix("sha1:"),
+        "payload": None if kind == "revisit" else payload,
+    }
 
 
 def read_records(archives: DataFrame, payload: bool = True) -> DataFrame:
@@ -189,11 +217,11 @@ def read_records(archives: DataFrame, payload: bool = True) -> DataFrame:
         for batch in batches:
             for part in batch.to_pylist():
                 fs, path = locate(part["archive"])
+                places = list(zip(part["offsets"], part["lengths"], strict=True))
                 with fs.open_input_file(path) as f:
-                    rows = list(parse(f.read_at(part["size"], part["start"])))
-                if not payload:
-                    rows = [r | {"payload": None} for r in rows]
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                    stored = f.read_at(sum(places[-1]), part["start"])
+                rows = (parse(stored[at : at + length]) for at, length in places)
+                yield pa.RecordBatch.from_pylist([r if payload else r | {"payload": None} for r in rows], schema)
 
     text, number = pa.string(), pa.int64()
     schema = pa.schema({"page_id": text, "record_type": text, "refers_to": text, "url": text, "payload_bytes": number, "payload_digest": text, "payload": pa.binary()})

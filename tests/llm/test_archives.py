@@ -37,6 +37,7 @@ def test_records_come_back(spark, tmp_path, monkeypatch):
         "1": ("revisit", "5"), "2": ("revisit", "4"), "3": ("response", None), "4": ("response", None), None: ("revisit", "4"), "5": ("response", None),
     }
     assert found["3"].payload.decode() == "é" * 3000 and found["5"].payload == b"x\r\n\r\ny" and found["1"].payload_bytes == 6
+    assert [found[k].url for k in "123"] == ["http://a/%C3%A4%20b%0D%0A?q=1%20", None, "http://c"]
     uri = files.collect()[0].archive
     fs, path = locate(uri)
     with zipfile.ZipFile(path) as package:
@@ -47,6 +48,32 @@ def test_records_come_back(spark, tmp_path, monkeypatch):
     assert archives.write_archives(archives.find_revisits(pages.limit(0)), str(tmp_path / "none")).count() == 0
 
 
+def test_archive_made_elsewhere(spark, tmp_path):
+    """Two record files, a compressed index with sort keys and dates, and a record that it doesn't list."""
+
+    def stored(kind, name, body, more=""):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nWARC-Target-URI: http://x.org/{name}?a=%20b\r\n{more}Content-Length: {len(body)}\r\n\r\n"
+        return gzip.compress(head.encode() + body + b"\r\n\r\n")
+
+    http = "Content-Type: application/http;msgtype=response\r\n"
+    page = stored("response", "a", b"HTTP/1.1 200 OK\r\nserver:none\r\n\r\nhello", http)
+    request = stored("request", "r", b"GET / HTTP/1.1\r\n\r\n", http)
+    image = stored("resource", "b", b"\x00\r\n\r\n\x01")
+    index = "".join(
+        f'org,x)/{n} 20240102030405 {{"url": "http://x.org/{n}", "filename": "{f}", "offset": "{at}", "length": "{size}"}}\n'
+        for n, f, at, size in [("a", "2.warc.gz", len(request), len(page)), ("b", "1.warc.gz", 0, len(image))]
+    )
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as z:
+        z.writestr("archive/1.warc.gz", image)
+        z.writestr("archive/2.warc.gz", request + page)
+        z.writestr("indexes/index.cdx.gz", gzip.compress(index.encode()))
+    files = spark.createDataFrame([(str(tmp_path / "other.wacz"),)], "archive string")
+    assert sorted((r.page_id, r.record_type, r.url, bytes(r.payload)) for r in archives.read_records(files).collect()) == [
+        ("urn:uuid:a", "response", "http://x.org/a?a=%20b", b"hello"),
+        ("urn:uuid:b", "resource", "http://x.org/b?a=%20b", b"\x00\r\n\r\n\x01"),
+    ]
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_zip_directory(large, monkeypatch):
     if large:  # lower limits make the writer use the 64-bit forms
