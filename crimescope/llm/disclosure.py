@@ -30,16 +30,19 @@ GENERALISE, REMOVE, CONTEXTS = 0.95, 0.99, 3
 NEAR = 100
 
 # A run that failed from its start would fail from inside it as well, so inner starts are passed over.
+# What stands before a match is checked after its first character, which most places fail at less cost.
 _LOCAL = r"[A-Za-z0-9._%+-]"
 PATTERNS = {
     "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 #: A word of letters that is no part of an address, a name with digits or a compound.
 _APART = r"(?<![\p{L}\p{M}\p{N}@._%+-])", r"(?![\p{L}\p{M}\p{N}@]|[._%+-]++[\p{L}\p{N}])"
-WORD = r"\p{L}[\p{L}\p{M}]++".join(_APART)
+WORD = r"\p{L}(?<![\p{L}\p{M}\p{N}@._%+-]\p{L})[\p{L}\p{M}]++" + _APART[1]
+#: A text without this character has no match of the kind.
+NEEDED = {"email": "@"}
 
 #: Slots in which words are looked up before they are compared, 64 to a number.  Plans hold
 #: them all, and the driver keeps plans as text, so there can't be many more.
@@ -84,7 +87,7 @@ def _running(sizes: Column, block: int = 256) -> Column:
 
 
 def _locate(rows: DataFrame, pattern: Column, into: str, valid: Callable[[Column], Column]) -> DataFrame:
-    """``rows`` with all valid matches of ``pattern`` in their ``text``: value, start, end and the text ``near`` each."""
+    """``rows`` with all valid matches of ``pattern`` (null: none) in their ``text``: value, start, end and the text ``near`` each."""
     gap = F.split("text", pattern, -1)
     rows = rows.withColumn("found", F.regexp_extract_all("text", pattern, F.lit(0)))
     rows = rows.withColumn("gaps", F.when(F.size("found") > 0, gap))
@@ -106,7 +109,8 @@ def _locate(rows: DataFrame, pattern: Column, into: str, valid: Callable[[Column
 def find_forms(rows: DataFrame) -> DataFrame:
     """``rows`` (with a column ``text``) and a column for each kind with the matches in it."""
     for kind, pattern in PATTERNS.items():
-        rows = _locate(rows, F.lit(pattern), kind, CHECKS[kind])
+        searched = F.when(F.contains("text", F.lit(NEEDED[kind])), F.lit(pattern)) if kind in NEEDED else F.lit(pattern)
+        rows = _locate(rows, searched, kind, CHECKS[kind])
     return rows
 
 
@@ -115,16 +119,24 @@ def _words(text: Column) -> Column:
 
 
 def _slot(word: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lower(word)), F.lit(SLOTS)).cast("int")
+    return F.pmod(F.xxhash64(word), F.lit(SLOTS)).cast("int")
 
 
-def _sieve(terms: DataFrame) -> Callable[[Column], Column]:
-    """A test that all words of ``terms`` pass, and few others; its size doesn't depend on theirs."""
+def _sieve(terms: DataFrame) -> Callable[..., Column]:
+    """Picks from an array of words all that are in ``terms``, and few others; its size doesn't depend on theirs.
+
+    ``terms`` are in lower case; ``lower`` says that the words are as well."""
     slot = _slot(F.col("term"))
-    bits = terms.groupBy(F.shiftright(slot, 6).alias("number")).agg(F.bit_or(F.expr("shiftleft(1L, pmod(xxhash64(lower(term)), 64))")).alias("bits"))
+    bits = terms.groupBy(F.shiftright(slot, 6).alias("number")).agg(F.bit_or(F.expr("shiftleft(1L, pmod(xxhash64(term), 64))")).alias("bits"))
     numbers = dict(bits.collect())
     held = F.lit([numbers.get(i, 0) for i in range(SLOTS // 64)]).cast("array<long>")
-    return lambda word: F.getbit(F.get(held, F.shiftright(_slot(word), 6)), _slot(word).bitwiseAND(F.lit(63))) == 1
+
+    def pick(words: Column, lower: bool = False) -> Column:
+        # Pairs keep a word's slot, so that it is worked out once.
+        pairs = F.transform(words, lambda word: F.struct(word.alias("word"), _slot(word if lower else F.lower(word)).alias("slot")))
+        return F.filter(pairs, lambda p: F.getbit(F.get(held, F.shiftright(p["slot"], 6)), p["slot"].bitwiseAND(F.lit(63))) == 1)["word"]
+
+    return pick
 
 
 def revealing_words(texts: DataFrame, entities: DataFrame, length: int, folder: str) -> DataFrame:
@@ -138,8 +150,8 @@ def revealing_words(texts: DataFrame, entities: DataFrame, length: int, folder:
     met = near.select("entity", passage.alias("passage"), F.explode("terms").alias("term")).groupBy("entity", "term", "passage").count()
     met = met.groupBy("entity", "term").agg(F.sum("count").alias("together"), F.count("*").alias("passages"))
     met = settle(met.where(F.col("passages") >= CONTEXTS), f"{folder}/met")
-    likely = F.filter(_words(F.col("text")), _sieve(met))
-    counts = texts.select(F.explode(likely).alias("term")).groupBy(F.lower("term").alias("term")).agg(F.count("*").alias("n"))
+    likely = _sieve(met)(_words(F.lower("text")), lower=True)
+    counts = texts.select(F.explode(likely).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     times = entities.groupBy("entity").agg(F.count("*").alias("times"))
     information = -F.log(F.col("times") / F.lit(float(length)))
     told = 1 + F.log(F.least(F.col("together") / F.col("n"), F.lit(1.0))) / information
@@ -161,7 +173,7 @@ def find(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text")
     entities = forms.select(F.explode(F.concat(*[_entities(kind) for kind in PATTERNS])).alias("e")).select("e.*")
     terms = revealing_words(rows, entities, forms.agg(F.sum("length")).first()[0] or 1, folder)
 
-    likely = rows.withColumn("words", F.array_distinct(F.filter(_words(F.col("text")), _sieve(terms)))).where(F.size("words") > 0)
+    likely = rows.withColumn("words", F.array_distinct(_sieve(terms)(_words(F.col("text"))))).where(F.size("words") > 0)
     spans = _locate(likely.withColumn("pattern", _any_of(F.col("words"))), F.col("pattern"), "spans", lambda value: F.lit(True))
     # A plain explode would add a filter on the spans, which repeats the whole search for every match.
     spans = spans.select("key", "print", F.explode_outer("spans").alias("m")).where("m IS NOT NULL").withColumn("term", F.lower("m.value")).join(terms, "term")
