@@ -20,7 +20,7 @@ empty texts have no pieces.
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -108,7 +108,7 @@ class Pieces:
         self.written = np.frombuffer(b"".join(written), np.uint8)
         self.sizes = np.fromiter(map(len, written), np.int64, len(written))
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.memo = Memo(lambda texts: [self.segment(t) for t in texts])
+        self.memo = Memo(self._segments)
 
     def _by_merges(self, text: str) -> list[tuple[int, int]]:
         """For each position, where the last piece before it starts, and its id or -1."""
@@ -151,6 +151,12 @@ class Pieces:
             at = start
         return found[::-1]
 
+    def _segments(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of all texts, one after another, and their number in each."""
+        found = [self.segment(t) for t in texts]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all texts, and the bounds of the texts in them."""
         texts = Texts(pa.array([self.normalize(t).replace(BLANK, " ") if t else "" for t in column.to_pylist()], pa.large_string()))
