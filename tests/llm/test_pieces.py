@@ -1,7 +1,9 @@
 """Pieces against the library's own ones and a plain best-score search; all texts are made up for the tests."""
 
 import random
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -64,6 +66,13 @@ def test_equals_the_library(found):
         assert found.segment(found.normalize(text).replace(pieces.BLANK, " ")) == library.encode(text)
 
 
+def test_known_and_new_texts_give_the_same_pieces(found):
+    library = SentencePieceProcessor(model_file=vocabulary_path(pieces.PIECE_MODEL))
+    for texts in [["", "one two one", "one"], ["two", None, "three one"]]:
+        ids, bounds = found.encode(pa.array(texts, pa.string()))
+        assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [library.encode(t or "") for t in texts]
+
+
 def test_unigram_model_equals_the_library(unigram):
     library, found = SentencePieceProcessor(model_file=unigram), pieces.Pieces(unigram)
     for text in ["Hello world", "naïve café", "don't stop", "a b  c, d. The quick brown fox"]:
