@@ -10,7 +10,6 @@ ZIP's median household income alongside for comparison.
 from pyspark.sql import DataFrame, functions as F
 
 from crimescope.functions.geo import usable_point
-from crimescope.operators.partitioning import spread
 from crimescope.operators.polygons import block_polygons, locate_points
 from crimescope.session import ensure_checkpoint_dir
 
@@ -26,16 +25,10 @@ def zip_incident_rate(incidents: DataFrame, features: DataFrame, income: DataFra
     # location and the population sums read the polygons.
     ensure_checkpoint_dir(features.sparkSession)
     polygons = block_polygons(features).checkpoint()
-    points = spread(
-        incidents.where(usable_point("lat", "lon")).select("lat", "lon").withColumn(
-            "point_id", F.monotonically_increasing_id()
-        )
-    )
-    hits = locate_points(points, polygons.select("object_id", "zip", "rings"))
-    located = hits.groupBy("point_id").agg(F.min(F.struct("object_id", "zip")).alias("b")).select(
-        F.col("b.zip").alias("zip")
-    )
-    counts = located.where(F.col("zip").isNotNull()).groupBy("zip").agg(F.count(F.lit(1)).alias("incidents"))
+    # Incidents at one place are located together.
+    points = incidents.where(usable_point("lat", "lon")).groupBy("lat", "lon").agg(F.count("*").alias("n"))
+    located = locate_points(points, polygons.select("object_id", "zip", "rings"), first=["object_id", "zip"])
+    counts = located.where(F.col("zip").isNotNull()).groupBy("zip").agg(F.sum("n").alias("incidents"))
     pops = polygons.where(F.col("zip").isNotNull()).groupBy("zip").agg(
         F.sum(F.col("pop").cast("bigint")).alias("population")
     )

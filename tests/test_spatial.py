@@ -60,3 +60,24 @@ def test_salted_polygon_join_matches_broadcast(spark, small_dir, monkeypatch):
     monkeypatch.setattr(polygons, "MAX_BROADCAST_BYTES", -1)
     got = sorted(tuple(r) for r in spatial.zip_incident_rate(inc, lines, income).collect())
     assert got == want
+
+
+def test_blocks_on_top_of_each_other_are_searched_until_the_first(spark, monkeypatch):
+    """Made-up squares, all over one another: a point belongs to the one with the least number."""
+    from crimescope.operators import polygons
+
+    def square(x, y, size):
+        return [[[x, y], [x + size, y], [x + size, y + size], [x, y + size], [x, y]]]
+
+    shapes = [(i, f"z{i}", square(10.0, 20.0, 0.002 * i)) for i in range(1, 30)] + [(None, "hole", square(10.04, 20.0, 0.01) + square(10.042, 20.002, 0.004))]
+    blocks = spark.createDataFrame(shapes, "object_id long, zip string, rings array<array<array<double>>>")
+    points = spark.createDataFrame([(20.0 + 0.001 * i, 10.0005 + 0.003 * i) for i in range(20)], "lat double, lon double")
+    want = {}
+    for p in points.collect():
+        found = [(n is not None, n or 0, z) for n, z, rings in shapes if _inside(rings, p.lon, p.lat)]
+        if found:
+            want[p.lat, p.lon] = min(found)[2]
+    for limit in (polygons.MAX_BROADCAST_BYTES, -1):
+        monkeypatch.setattr(polygons, "MAX_BROADCAST_BYTES", limit)
+        rows = polygons.locate_points(points, blocks, first=["object_id", "zip"]).collect()
+        assert len(rows) == len(want) and {(r.lat, r.lon): r.zip for r in rows} == want
