@@ -89,3 +89,9 @@ def test_no_incidents(spark):
     none = sources.type_incidents(spark.createDataFrame([], ", ".join(f"{c} {'long' if c == 'dr_no' else 'string'}" for c in sources.incidents.RAW_INCIDENT_COLUMNS)))
     for report in (surges.recent_hotspots, doubles.double_reports, release.anonymous_release):
         assert report(none).count() == 0
+
+
+def test_tables_of_double_reports_are_not_copied_to_every_task(spark, small_dir, capsys):
+    jobs.double_reports(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
