@@ -22,6 +22,8 @@ from crimescope.sources.stations import TYPED_STATIONS_SQL
 
 #: Cell widths in degrees, from about 100 m to more than the globe.
 WIDTHS = [2.0**k for k in range(-10, 10)]
+#: Up to so many sites are copied to every task, so that places stay where they are.
+MOST_COPIED = 50_000
 
 
 def station_sites(incidents: DataFrame, stations: DataFrame) -> DataFrame:
@@ -30,8 +32,9 @@ def station_sites(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     sites = located.groupBy("rpt_dist_no").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
     if usable_stations(stations).isEmpty():
         sites = sites.limit(0)
-    # Stored, since the planner would otherwise copy the search for the nearest station into every use of the distance.
     ensure_checkpoint_dir(incidents.sparkSession)
+    sites = sites.checkpoint()
+    # Stored, since the planner would otherwise copy the search for the nearest station into every use of the distance.
     places = assign_nearest(spread(located.groupBy("lat", "lon").agg(F.count("*").alias("n"))), stations).drop("division").checkpoint()
 
     # How many degrees the present distance spans at most; all of them near a pole or the 180th meridian.
@@ -52,6 +55,8 @@ def station_sites(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     looked = places.select("n", "distance_km", "reach", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), F.explode(around).alias("cell"))
     listed = sites.select("*", F.explode(F.sequence(F.lit(1), F.lit(len(WIDTHS)))).alias("level"))
     listed = listed.select("rpt_dist_no", "lat", "lon", F.struct("level", cell("lat").alias("y"), cell("lon").alias("x")).alias("cell"))
+    if sites.count() <= MOST_COPIED:
+        listed = F.broadcast(listed)
     distance = haversine_km("p_lat", "p_lon", "lat", "lon")
     # Two comparisons spare most of the exact distances.
     near = (F.abs(F.col("p_lat") - F.col("lat")) <= F.col("reach")) & (F.abs(F.col("p_lon") - F.col("lon")) <= F.col("reach"))

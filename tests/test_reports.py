@@ -7,6 +7,7 @@ made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
+from crimescope import jobs
 from crimescope.plans import daypart, income, months, stations
 
 Q1_SCHEMA = "premis_desc string, time_occ int"
@@ -188,3 +189,8 @@ def test_equal_distances_in_opposite_directions(spark, strategy):
     pts = spark.createDataFrame([(1, 34.0, -118.25), (2, 34.0, -118.25), (3, 34.0, -118.4)], POINTS)
     got = [(r["dr_no"], r["division"]) for r in stations.nearest_station(pts, st, strategy).orderBy("dr_no").collect()]
     assert got == [(1, "EAST"), (2, "EAST"), (3, "WEST")]
+
+
+def test_places_stay_where_they_are_while_sites_are_looked_up(spark, small_dir, capsys):
+    jobs.station_sites(spark, small_dir).explain()
+    assert "BroadcastHashJoin [cell" in capsys.readouterr().out
