@@ -11,6 +11,7 @@ from crimescope.sources.parquet import newest_copy
 
 #: The sketch has two to this power slots; its standard error is about 0.6 percent.
 SKETCH_BITS = 15
+_PROFILE = "source_file string, column_name string, row_count bigint, missing bigint, min_value string, max_value string, sketch binary"
 
 
 def profile_file(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
@@ -33,6 +34,8 @@ def profiled_files(spark: SparkSession, store: str) -> set[str]:
 
 
 def _stored(spark: SparkSession, store: str) -> DataFrame:
+    if newest_copy(spark, store) is None:
+        return spark.createDataFrame([], _PROFILE)
     return spark.read.option("recursiveFileLookup", True).parquet(store)
 
 
