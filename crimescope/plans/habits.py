@@ -1,11 +1,31 @@
 """Habits of offenders: sets of modus-operandi codes that keep occurring together."""
 
-from math import ceil
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, functions as F
 
-LEAST_INCIDENTS, LEAST_SHARE = 5, 1 / 20_000
+from crimescope.operators.partitioning import spread
+
+#: A set counts if it is in this many incidents, and in one of so many.
+LEAST_INCIDENTS, ONE_IN = 5, 20_000
+
+
+def _frequent_sets(baskets: DataFrame, least: float) -> list[DataFrame]:
+    """``codes`` and ``incidents`` of all sets in at least ``least`` baskets, by size.
+
+    ``baskets`` has ascending arrays ``items`` without repeats.  A set can only be
+    frequent if the one without its last code is, so each round adds a later code of
+    the same basket to the sets that the round before found.  These are copied to
+    every task: a share of all baskets has room for so many sets only, however many
+    baskets there are."""
+    found, held = [], baskets.select(F.lit(None).cast("string").alias("before"), F.col("items").alias("rest"))
+    while True:
+        longer = held.select("before", "rest", F.posexplode("rest").alias("place", "code")).select(
+            F.concat_ws(" ", "before", "code").alias("codes"), F.expr("slice(rest, place + 2, size(rest))").alias("rest")
+        )
+        sets = longer.groupBy("codes").agg(F.count("*").alias("incidents")).where(F.col("incidents") >= least).localCheckpoint()
+        if sets.isEmpty():
+            return found
+        found.append(sets)
+        held = longer.where(F.size("rest") > 0).join(F.broadcast(sets.select("codes")), "codes", "left_semi").withColumnRenamed("codes", "before")
 
 
 def mo_patterns(incidents: DataFrame) -> DataFrame:
@@ -14,16 +34,19 @@ def mo_patterns(incidents: DataFrame) -> DataFrame:
     A set must occur in at least 5 incidents and one in 20,000.  Its lift is its
     share of the incidents, relative to what independent codes would give."""
     words = F.filter(F.split("mocodes", r"\s+"), lambda code: code != "")
-    codes = incidents.select("dr_no", F.explode(words).alias("code")).distinct()
-    baskets = codes.groupBy("dr_no").agg(F.collect_list("code").alias("items")).select("items")
-    total = codes.select("dr_no").distinct().count()
-    least = max(LEAST_INCIDENTS, ceil(total * LEAST_SHARE))
-    if total < least:
+    rows = spread(incidents.select("dr_no", words.alias("codes")).where(F.size("codes") > 0))
+    baskets = rows.groupBy("dr_no").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("codes")))).alias("items")).select("items").persist()
+    try:
+        total = baskets.count()
+        found = _frequent_sets(baskets, max(LEAST_INCIDENTS, total / ONE_IN))
+    finally:
+        baskets.unpersist()
+    if len(found) < 2:
         return baskets.sparkSession.createDataFrame([], "codes string, size int, incidents bigint, lift double")
-    # Half an incident less, so that rounding can't ask for one more.
-    sets = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(baskets).freqItemsets
-    sets = sets.where(F.size("items") > 1).select(F.array_sort("items").alias("items"), F.col("freq").alias("incidents"))
-    alone = codes.groupBy("code").agg((F.count("*") / total).alias("share"))
-    shares = sets.select("items", "incidents", F.explode("items").alias("code")).join(alone, "code")
-    chance = shares.groupBy("items", "incidents").agg(F.product("share").alias("chance"))
-    return chance.select(F.array_join("items", " ").alias("codes"), F.size("items").alias("size"), "incidents", (F.col("incidents") / total / F.col("chance")).alias("lift"))
+    sets = found[1]
+    for larger in found[2:]:
+        sets = sets.union(larger)
+    alone = found[0].select(F.col("codes").alias("code"), (F.col("incidents") / total).alias("share"))
+    shares = sets.select("codes", "incidents", F.explode(F.split("codes", " ")).alias("code")).join(alone, "code")
+    chance = shares.groupBy("codes", "incidents").agg(F.count("*").cast("int").alias("size"), F.product("share").alias("chance"))
+    return chance.select("codes", "size", "incidents", (F.col("incidents") / total / F.col("chance")).alias("lift"))

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from crimescope import jobs, sources
 from crimescope.plans import habits, shifts
@@ -35,6 +36,21 @@ def test_code_sets(spark, odd_dir, small_dir):
     assert habits.mo_patterns(spark.createDataFrame([], "dr_no long, mocodes string")).count() == 0
 
 
+def test_incidents_are_read_once_for_sets_of_any_size(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(codes):
+        read.add(1)
+        return codes
+
+    rows = [(i, "0100 0200 0300 0400 0500" if i < 6 else "0200 0500") for i in range(20)]
+    table = spark.createDataFrame(rows, "dr_no long, mocodes string").withColumn("mocodes", F.udf(seen).asNondeterministic()("mocodes"))
+    got = {r.codes: (r["size"], r.incidents, r.lift) for r in habits.mo_patterns(table).collect()}
+    want = patterns(rows)
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
+    assert read.value == len(rows)
+
+
 def best_score(counts, usual):
     """The highest score of any division, by trying them all."""
 
