@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, functions as F
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` read back from ``path``, a new folder they are written to."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -27,10 +28,10 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     left, right = links.columns
     edges = links.where(F.col(left) != F.col(right)).select(F.greatest(left, right).alias("node"), F.least(left, right).alias("low")).distinct()
     before, turn = None, 0
-    edges = _stored(edges, f"{folder}/round-{turn}")
+    edges = stored(edges, f"{folder}/round-{turn}")
     while True:
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first()
         if state == before:
             return edges.withColumnRenamed("low", "root")
         before, turn = state, turn + 1
-        edges = _stored(_star(_star(edges, True), False), f"{folder}/round-{turn}")
+        edges = stored(_star(_star(edges, True), False), f"{folder}/round-{turn}")

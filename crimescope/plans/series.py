@@ -13,10 +13,10 @@ def crime_series(incidents: DataFrame, folder: str) -> DataFrame:
     """crm_cd, first_dr_no (the smallest), incidents, first_day and last_day of each series of two or more.
 
     An incident is a record number with a crime code; rows without a day or a
-    usable place don't count.  ``folder``, a new one, holds rounds of the search."""
+    usable place don't count.  ``folder``, a new one, holds steps of the search."""
     known = incidents.where(usable_point("lat", "lon") & F.col("date_occ").isNotNull())
     events = spread(known.select(F.col("crm_cd").alias("kind"), F.col("dr_no").alias("id"), F.col("date_occ").alias("day"), "lat", "lon"))
-    series = close_groups(events.distinct(), MAX_KM, MAX_DAYS, folder).groupBy("kind", "group", "id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    series = close_groups(events, MAX_KM, MAX_DAYS, folder)
     found = series.groupBy("kind", "group").agg(
         F.min("id").alias("first_dr_no"), F.count("*").alias("incidents"), F.min("first").alias("first_day"), F.max("last").alias("last_day")
     )

@@ -59,3 +59,10 @@ def test_chains_busy_places_and_moved_incidents(spark, tmp_path):
 
 def test_no_incidents(spark, tmp_path):
     assert series.crime_series(spark.createDataFrame([], SCHEMA), str(tmp_path / "rounds")).count() == 0
+
+
+def test_only_links_between_blocks_are_stored(spark, tmp_path):
+    rows = [("A", 100 * i + j, START, 34 + i / 400, -118 + j / 400) for i in range(50) for j in range(50)]
+    found = series.crime_series(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "steps"))
+    assert [tuple(r) for r in found.collect()] == [("A", 0, 2500, START, START)]
+    assert spark.read.parquet(str(tmp_path / "steps" / "round-0")).count() < 10
