@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, functions as F
 
 from crimescope.operators.partitioning import spread
+from crimescope.session import ensure_checkpoint_dir
 
 #: A set counts if it is in this many incidents, and in one of so many.
 LEAST_INCIDENTS, ONE_IN = 5, 20_000
@@ -16,12 +17,13 @@ def _frequent_sets(baskets: DataFrame, least: float) -> list[DataFrame]:
     the same basket to the sets that the round before found.  These are copied to
     every task: a share of all baskets has room for so many sets only, however many
     baskets there are."""
+    ensure_checkpoint_dir(baskets.sparkSession)
     found, held = [], baskets.select(F.lit(None).cast("string").alias("before"), F.col("items").alias("rest"))
     while True:
         longer = held.select("before", "rest", F.posexplode("rest").alias("place", "code")).select(
             F.concat_ws(" ", "before", "code").alias("codes"), F.expr("slice(rest, place + 2, size(rest))").alias("rest")
         )
-        sets = longer.groupBy("codes").agg(F.count("*").alias("incidents")).where(F.col("incidents") >= least).localCheckpoint()
+        sets = longer.groupBy("codes").agg(F.count("*").alias("incidents")).where(F.col("incidents") >= least).checkpoint()
         if sets.isEmpty():
             return found
         found.append(sets)
