station_sites: distances are computed once, and incidents read twice, not three times

Symptom: station_sites spent most of its CPU time pairing places with sites, and read and counted all incidents by place two times over.
Evidence: Over 2,014,000 incidents it read 6,042,046 rows and shuffled 53 MB, at 906 JVM CPU seconds per GB; the distance stood both in the join's condition and in the sums, each place looked into nine cells up to twice as wide as needed, and counting the partitions of the places ran their aggregation once before the real run.
Fix: Sums leave out places that gain nothing instead of a filter before them, places look only into cells within reach, sums are grouped by a number instead of the district's text, and places are spread after they are stored.
Effect: at 1 GB of input CPU 982 -> 608 s, shuffle 0.51 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.17 GB, longest task 52 -> 25 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2294 -> 1812 s, shuffle 2.96 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.02 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 897 -> 599 s, shuffle 0.51 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.17 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -5,13 +5,13 @@ station there serves all incidents of the city that are closer to it than to any
 present station.
 
 Such incidents lie within their present distance of the site, so each place
-looks for sites only that far around.  It does so on a grid whose cells are
-about as wide as that distance, which leaves nine cells to look at however far
-the nearest station is.  Incidents at one place are counted first and looked up
-together.
+looks for sites only that far around.  It does so on a grid whose cells are at
+least as wide as that distance and less than twice as wide, which leaves at most
+nine cells to look at however far the nearest station is.  Incidents at one place
+are counted first and looked up together.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from crimescope.functions.geo import EARTH_RADIUS_KM, haversine_km, usable_point
 from crimescope.operators.nearest import assign_nearest, usable_stations
@@ -20,8 +20,8 @@ from crimescope.session import ensure_checkpoint_dir
 from crimescope.plans.stations import VALID_COORDINATES_SQL
 from crimescope.sources.stations import TYPED_STATIONS_SQL
 
-#: Cell widths in degrees, from about 100 m to more than the globe.
-WIDTHS = [2.0**k for k in range(-10, 10)]
+#: Cells are 2 to the power of their level wide, in degrees: from about 100 m to more than the globe.
+FINEST, WIDEST = -10, 9
 #: Up to so many sites are copied to every task, so that places stay where they are.
 MOST_COPIED = 50_000
 
@@ -33,9 +33,11 @@ def station_sites(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     if usable_stations(stations).isEmpty():
         sites = sites.limit(0)
     ensure_checkpoint_dir(incidents.sparkSession)
-    sites = sites.checkpoint()
+    sites = sites.withColumn("site", F.monotonically_increasing_id()).checkpoint()
     # Stored, since the planner would otherwise copy the search for the nearest station into every use of the distance.
-    places = assign_nearest(spread(located.groupBy("lat", "lon").agg(F.count("*").alias("n"))), stations).drop("division").checkpoint()
+    places = assign_nearest(located.groupBy("lat", "lon").agg(F.count("*").alias("n")), stations).drop("division").checkpoint()
+    # Spread only now: counting the partitions of places not yet stored would read all incidents once more.
+    places = spread(places)
 
     # How many degrees the present distance spans at most; all of them near a pole or the 180th meridian.
     angle = F.col("distance_km") / EARTH_RADIUS_KM
@@ -43,26 +45,30 @@ def station_sites(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     wide = F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) * 1.0001 + 1e-9
     around = (angle > 1.5) | (ratio > 0.99) | (F.abs("lon") + wide >= 180)
     reach = F.when(around, F.lit(360.0)).otherwise(F.greatest(wide, F.degrees(angle) * 1.0001))
-    widths = F.array(*map(F.lit, WIDTHS))
-    level = F.array_position(F.transform(widths, lambda w: w >= F.col("reach")), True).cast("int")
-    places = places.withColumn("reach", reach).withColumn("level", level)
+    places = places.select("n", "distance_km", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), reach.alias("reach"))
+    places = places.withColumn("level", F.greatest(F.ceil(F.log2("reach")), F.lit(FINEST)).cast("int"))
 
-    def cell(column: str):
-        return F.floor(F.col(column) / F.element_at(widths, F.col("level")))
+    def cell(degrees: Column) -> Column:
+        return F.floor(degrees / F.pow(F.lit(2.0), F.col("level")))
 
-    places = places.withColumn("y", cell("lat")).withColumn("x", cell("lon"))
-    around = F.array(*[F.struct("level", (F.col("y") + y).alias("y"), (F.col("x") + x).alias("x")) for y in (-1, 0, 1) for x in (-1, 0, 1)])
-    looked = places.select("n", "distance_km", "reach", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"), F.explode(around).alias("cell"))
-    listed = sites.select("*", F.explode(F.sequence(F.lit(1), F.lit(len(WIDTHS)))).alias("level"))
-    listed = listed.select("rpt_dist_no", "lat", "lon", F.struct("level", cell("lat").alias("y"), cell("lon").alias("x")).alias("cell"))
+    def cells_around(column: str) -> Column:
+        return F.explode(F.sequence(cell(F.col(column) - F.col("reach")), cell(F.col(column) + F.col("reach"))))
+
+    looked = places.withColumn("cell_y", cells_around("p_lat")).withColumn("cell_x", cells_around("p_lon"))
+    listed = sites.select("site", "lat", "lon", F.explode(F.sequence(F.lit(FINEST), F.lit(WIDEST))).alias("level"))
+    listed = listed.withColumns({"cell_y": cell(F.col("lat")), "cell_x": cell(F.col("lon"))})
     if sites.count() <= MOST_COPIED:
         listed = F.broadcast(listed)
-    distance = haversine_km("p_lat", "p_lon", "lat", "lon")
     # Two comparisons spare most of the exact distances.
     near = (F.abs(F.col("p_lat") - F.col("lat")) <= F.col("reach")) & (F.abs(F.col("p_lon") - F.col("lon")) <= F.col("reach"))
-    served = looked.join(listed, "cell").where(near).withColumn("saved", F.col("distance_km") - distance).where("saved > 0")
-    totals = served.groupBy(F.col("rpt_dist_no").alias("site")).agg(F.sum("n").alias("incidents"), F.sum(F.col("n") * F.col("saved")).alias("saved_km"))
-    return sites.join(totals, F.col("rpt_dist_no").eqNullSafe(F.col("site")), "left").select(
+    pairs = looked.join(listed, ["cell_y", "cell_x", "level"]).where(near)
+    pairs = pairs.select("site", "n", (F.col("distance_km") - haversine_km("p_lat", "p_lon", "lat", "lon")).alias("saved"))
+    # Places that save nothing are left out of the sums, as a filter would compute each distance twice.
+    served = F.col("saved") > 0
+    totals = pairs.groupBy("site").agg(
+        F.sum(F.when(served, F.col("n"))).alias("incidents"), F.sum(F.when(served, F.col("n") * F.col("saved"))).alias("saved_km")
+    )
+    return sites.join(totals, "site", "left").select(
         "rpt_dist_no", "lat", "lon", F.coalesce("incidents", F.lit(0)).alias("incidents"), F.coalesce("saved_km", F.lit(0.0)).alias("saved_km")
     ).orderBy(F.desc("saved_km"), "rpt_dist_no")
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crimescope import jobs
-from crimescope.plans import daypart, income, months, stations
+from crimescope.plans import daypart, income, months, sites, stations
 
 Q1_SCHEMA = "premis_desc string, time_occ int"
 
@@ -194,3 +194,24 @@ def test_equal_distances_in_opposite_directions(spark, strategy):
 def test_places_stay_where_they_are_while_sites_are_looked_up(spark, small_dir, capsys):
     jobs.station_sites(spark, small_dir).explain()
     assert "BroadcastHashJoin [cell" in capsys.readouterr().out
+
+
+def test_site_search_reads_incidents_once_for_sites_and_once_for_places(spark, capsys):
+    # Repeats count, a missing district is one of its own, and incidents without a place offer and join none.
+    rows = [("0101", 34.0, -118.25), ("0101", 34.0, -118.25), ("0101", 34.0, -118.25), (None, 34.0, -118.5), ("0102", 34.25, -118.0)]
+    rows += [("0103", None, -118.0), ("0104", 0.0, -118.0), ("0105", float("nan"), -118.0), ("0106", 34.0, None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    inc = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(seen), "rpt_dist_no string, lat double, lon double")
+    found = sites.station_sites(inc, spark.createDataFrame([("WEST", 34.0, -118.5), ("LOST", None, 34.0)], STATIONS))
+    got = [(r.rpt_dist_no, r.lat, r.lon, r.incidents, round(r.saved_km, 3)) for r in found.collect()]
+    # The station's own place gains nothing; a station at 0101 would also be nearer to the incident of 0102, but not the other way round.
+    assert got == [("0101", 34.0, -118.25, 4, 86.819), ("0102", 34.25, -118.0, 1, 53.768), (None, 34.0, -118.5, 0, 0.0)]
+    assert read.value == 2 * len(rows)
+    found.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "HashJoin [cell" in line]
+    assert joins and "ASIN" not in "".join(joins)  # a distance in the join's condition would be computed again for the sums
